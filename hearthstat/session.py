@@ -82,3 +82,39 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Jobs that run Python inside tasks (grouped pandas fits, scoring, p-values)
+    call this first. The package is zipped into the shared folder and added
+    with ``addPyFile``. When the shared folder is not a local path, the package
+    is expected to be installed on the executors (or passed with --py-files).
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        _SHIPPED.add(app)
+        return
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = base.replace("file://", "", 1).replace("file:", "", 1) + "/runs"
+    os.makedirs(folder, exist_ok=True)
+    target = f"{folder}/hearthstat-{uuid.uuid4().hex[:12]}.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("hearthstat", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
