@@ -168,3 +168,70 @@ def approx_assessed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_approx_distinct(_parcels(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements of the same results over the landed tables, used to check the jobs.
+
+QUALIFYING_PARCELS_SQL = """
+SELECT DISTINCT * FROM parcel_assessments WHERE assessment_class = 'RE' AND re_assessed_value > 50000
+"""
+
+ASSESSMENT_YEARLY_SUMMARY_SQL = f"""
+WITH q AS ({QUALIFYING_PARCELS_SQL})
+SELECT market, roll_year, make_date(roll_year, 1, 1) AS assessment_date,
+       round_even(avg(re_assessed_value), 0) AS avg_assessed_value, count(*) AS property_count
+FROM q GROUP BY market, roll_year
+"""
+
+ASSESSMENT_COMMUNITY_SUMMARY_SQL = f"""
+WITH q AS ({QUALIFYING_PARCELS_SQL})
+SELECT market, roll_year, comm_code, comm_name, round_even(avg(re_assessed_value), 0) AS avg_value,
+       count(*) AS parcel_count
+FROM q GROUP BY market, roll_year, comm_code, comm_name
+"""
+
+ANNUAL_PANEL_BUILD_SQL = f"""
+WITH y AS ({ASSESSMENT_YEARLY_SUMMARY_SQL}), r AS ({indicators.ANNUAL_INDICATOR_ROLLUP_SQL}),
+j AS (
+    SELECT y.*, y.roll_year - 1 AS reference_year, r.oil_price_avg, r.overnight_rate_avg, r.bond_yield_avg,
+           r.cadusd_avg, r.natgas_avg, r.alberta_etf_avg, r.oil_price_dec, r.overnight_rate_dec
+    FROM y LEFT JOIN r ON r.market = y.market AND r.year = y.roll_year - 1
+), g AS (
+    SELECT *, CASE WHEN lag(avg_assessed_value) OVER w <> 0
+                   THEN (avg_assessed_value / lag(avg_assessed_value) OVER w - 1) * 100 END AS price_yoy_pct
+    FROM j WINDOW w AS (PARTITION BY market ORDER BY roll_year)
+)
+SELECT market, roll_year, assessment_date, avg_assessed_value, property_count, reference_year,
+       oil_price_avg, overnight_rate_avg, bond_yield_avg, cadusd_avg, natgas_avg, alberta_etf_avg,
+       oil_price_dec, overnight_rate_dec, price_yoy_pct,
+       lead(avg_assessed_value) OVER w AS next_year_price, lead(price_yoy_pct) OVER w AS next_year_yoy_pct
+FROM g WINDOW w AS (PARTITION BY market ORDER BY roll_year)
+"""
+
+CHANGE_FROM_BASE_YEAR_SQL = f"""
+WITH y AS ({ASSESSMENT_YEARLY_SUMMARY_SQL}),
+b AS (SELECT market, avg_assessed_value AS base_value FROM y WHERE roll_year = 2005)
+SELECT y.market, y.roll_year, y.avg_assessed_value, b.base_value,
+       CASE WHEN b.base_value <> 0 THEN (y.avg_assessed_value / b.base_value - 1) * 100 END AS change_pct
+FROM y JOIN b ON b.market = y.market
+"""
+
+YOY_EXTREMES_SQL = f"""
+WITH p AS ({ANNUAL_PANEL_BUILD_SQL}), r AS (
+    SELECT market, roll_year, price_yoy_pct,
+           row_number() OVER (PARTITION BY market ORDER BY price_yoy_pct DESC, roll_year) AS hi,
+           row_number() OVER (PARTITION BY market ORDER BY price_yoy_pct ASC, roll_year) AS lo
+    FROM p WHERE price_yoy_pct IS NOT NULL
+)
+SELECT market, max(price_yoy_pct) FILTER (WHERE hi = 1) AS peak_pct, max(roll_year) FILTER (WHERE hi = 1) AS peak_year,
+       max(price_yoy_pct) FILTER (WHERE lo = 1) AS trough_pct, max(roll_year) FILTER (WHERE lo = 1) AS trough_year
+FROM r GROUP BY market
+"""
+
+COMMUNITY_VALUE_GROWTH_SQL = f"""
+WITH c AS ({ASSESSMENT_COMMUNITY_SUMMARY_SQL})
+SELECT market, comm_code, comm_name, roll_year, avg_value, lag(avg_value) OVER w AS prev_avg_value,
+       CASE WHEN lag(avg_value) OVER w <> 0 THEN (avg_value / lag(avg_value) OVER w - 1) * 100 END AS yoy_pct
+FROM c WINDOW w AS (PARTITION BY market, comm_code, comm_name ORDER BY roll_year)
+"""

@@ -77,3 +77,49 @@ def history_backfill_plan(spark: SparkSession, data_dir: str, start: str = "2019
     save_and_reload(spark, plan.where(F.col("capture_ts").isNull()).select("market", "month"),
                     "backfill_no_capture")
     return plan
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements of the same results over the landed tables, used to check the jobs.
+
+CAPTURE_PICK_SQL = """
+SELECT original, min(capture_ts) AS capture_ts, arg_min(length, (capture_ts, -length)) AS length,
+       count(*) AS captures
+FROM snapshot_index WHERE statuscode = '200' GROUP BY original
+"""
+
+PERIOD_URLS_SQL = """
+WITH markets AS (SELECT DISTINCT market FROM market_series),
+months AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS DATE)
+           AS month)
+SELECT market, month, 'https://stats.' || lower(market) || '-realtors.example/documents/'
+       || strftime(month, '%m') || '_' || strftime(month, '%Y') || '_Monthly_Stats_Package.pdf' AS url
+FROM markets, months
+"""
+
+HISTORY_BACKFILL_PLAN_SQL = """
+WITH markets AS (SELECT DISTINCT market FROM market_series),
+months AS (SELECT CAST(unnest(generate_series(DATE '2019-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE)
+           AS month),
+pending AS (
+    SELECT market, month FROM markets, months
+    WHERE NOT EXISTS (SELECT 1 FROM housing_stats h
+                      WHERE h.market = markets.market AND date_trunc('month', h.date) = months.month)
+), cand AS (
+    SELECT market, month, 1 AS style, 'https://stats.' || lower(market) || '-realtors.example/documents/'
+           || strftime(month, '%m %Y Monthly Stats Package.pdf') AS original FROM pending
+    UNION ALL
+    SELECT market, month, 2, 'https://stats.' || lower(market) || '-realtors.example/documents/'
+           || strftime(month, '%m_%Y_Monthly Stats Package.pdf') FROM pending
+    UNION ALL
+    SELECT market, month, 3, 'https://stats.' || lower(market) || '-realtors.example/documents/'
+           || strftime(month, '%m_%Y_Monthly_Stats_Package.pdf') FROM pending
+), hits AS (
+    SELECT c.market, c.month, c.style, c.original, i.capture_ts,
+           row_number() OVER (PARTITION BY c.market, c.month ORDER BY c.style, i.capture_ts) AS rn
+    FROM cand c JOIN snapshot_index i ON i.original = c.original AND i.statuscode = '200'
+)
+SELECT p.market, p.month, h.original, h.capture_ts,
+       'http://archive.example/web/' || h.capture_ts || 'if_/' || h.original AS fetch_url
+FROM pending p LEFT JOIN hits h ON h.market = p.market AND h.month = p.month AND h.rn = 1
+"""

@@ -75,13 +75,8 @@ def build_monthly_features(series: DataFrame) -> DataFrame:
     return out.select(*MONTHLY_COLUMNS)
 
 
-def build_daily_features(daily: DataFrame, monthly_features: DataFrame) -> DataFrame:
-    """Rolling means and 30-row momentum per indicator, calendar fields and next month's change.
-
-    The label joins each day to the monthly change of the month after its own
-    month; the monthly side has one row per market and month, small enough for
-    AQE to broadcast once it has measured it.
-    """
+def build_daily_indicator_features(daily: DataFrame) -> DataFrame:
+    """Rolling means and 30-row momentum per indicator and calendar fields, per market and day."""
     cols = [F.col("market"), F.col("date")]
     for alias in DAILY_ALIAS_ORDER:
         src = ALIASES[alias]
@@ -89,9 +84,19 @@ def build_daily_features(daily: DataFrame, monthly_features: DataFrame) -> DataF
                  rolling_mean(src, 30, KEY, TIME).alias(f"{alias}_30d"),
                  rolling_mean(src, 90, KEY, TIME).alias(f"{alias}_90d"),
                  momentum(src, 30, KEY, TIME).alias(f"{alias}_mom")]
-    cols += [weekday_monday0(F.col("date")).alias("dow"), F.month("date").alias("month"),
-             F.add_months(month_start(F.col("date")), 1).alias("_next")]
-    feats = daily.select(*cols)
+    cols += [weekday_monday0(F.col("date")).alias("dow"), F.month("date").alias("month")]
+    return daily.select(*cols)
+
+
+def build_daily_features(daily: DataFrame, monthly_features: DataFrame) -> DataFrame:
+    """Daily indicator features labelled with the next calendar month's benchmark change.
+
+    The label joins each day to the monthly change of the month after its own
+    month; the monthly side has one row per market and month, small enough for
+    AQE to broadcast once it has measured it.
+    """
+    feats = build_daily_indicator_features(daily).withColumn(
+        "_next", F.add_months(month_start(F.col("date")), 1))
     labels = monthly_features.select("market", F.col("date").alias("_next"),
                                      F.col("benchmark_mom_pct").alias(DAILY_TARGET))
     return feats.join(labels, ["market", "_next"], "left").select(*DAILY_COLUMNS)

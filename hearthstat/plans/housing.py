@@ -175,3 +175,47 @@ def district_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citywide_page_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.citywide_figures(Landed(spark, data_dir).table("stats_pages"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements of the same results over the landed tables, used to check the jobs.
+
+HOUSING_COVERAGE_SQL = """
+SELECT market, count(*) AS row_count, count(DISTINCT date) AS month_count, min(date) AS first_month,
+       max(date) AS last_month,
+       count(DISTINCT date) FILTER (WHERE district = 'City' AND property_type = 'Total Residential')
+           AS city_total_months
+FROM housing_stats GROUP BY market
+"""
+
+HOUSING_STARTS_LOAD_SQL = """
+SELECT ref_date AS date, geo, unit_type, value AS housing_starts FROM housing_starts
+WHERE position('census metropolitan area' IN geo) > 0 AND position('Total' IN unit_type) > 0
+"""
+
+DOCUMENT_VALIDATION_SQL = """
+SELECT doc_id, any_value(market) AS market, any_value(period) AS period,
+       bool_and(coalesce(doc_bytes >= 10000 AND starts_with(doc_magic, '%PDF'), false)) AS valid,
+       count(*) AS pages, count(page_text) AS text_pages
+FROM stats_pages GROUP BY doc_id
+"""
+
+PAGE_CLASSIFICATION_SQL = """
+WITH k AS (
+    SELECT doc_id, page_no, page_text,
+           CASE WHEN page_text IS NULL THEN 'other'
+                WHEN contains(page_text, 'TOTAL CITY') AND contains(page_text, 'City Centre')
+                     AND contains(page_text, '$') THEN 'district'
+                WHEN contains(page_text, 'Benchmark Price') THEN 'citywide'
+                ELSE 'other' END AS kind
+    FROM stats_pages
+)
+SELECT doc_id, page_no, kind,
+       CASE WHEN kind <> 'citywide' THEN NULL
+            WHEN contains(upper(page_text), 'SEMI') THEN 'Semi-Detached'
+            WHEN contains(upper(page_text), 'RESIDENTIAL') THEN 'Total Residential'
+            WHEN contains(upper(page_text), 'DETACHED') THEN 'Detached'
+            WHEN contains(upper(page_text), 'APARTMENT') THEN 'Apartment'
+            WHEN contains(upper(page_text), ' ROW ') THEN 'Row' END AS property_type
+FROM k
+"""

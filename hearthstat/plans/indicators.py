@@ -22,8 +22,8 @@ from hearthstat.functions.dates import month_spine, month_start
 from hearthstat.operators.series import forward_fill, latest_rows, resample_last
 from hearthstat.plans.landed import Landed
 from hearthstat.session import save_and_reload
-from hearthstat.sources.observations import parse_rate_payloads, quarantined_payloads
-from hearthstat.sources.tickers import clean_closes
+from hearthstat.sources.observations import RATE_PAYLOAD_PARSE_SQL, parse_rate_payloads, quarantined_payloads
+from hearthstat.sources.tickers import TICKER_CLOSE_CLEAN_SQL, clean_closes
 
 # The six daily measures of every market, in panel column order.
 MEASURES = ["oil_price_usd", "cadusd_rate", "natgas_price", "alberta_etf", "overnight_rate", "ca_5yr_bond_yield"]
@@ -230,3 +230,145 @@ def tail_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def oil_histogram_90d(spark: SparkSession, data_dir: str) -> DataFrame:
     src = Landed(spark, data_dir)
     return build_histogram(clean_closes(src.table("ticker_closes")), src.market_series)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements of the same results over the landed tables, used to check the jobs.
+
+DAILY_INDICATOR_PANEL_SQL = f"""
+WITH closes AS ({TICKER_CLOSE_CLEAN_SQL}), rates AS ({RATE_PAYLOAD_PARSE_SQL}),
+vals AS (
+    SELECT ticker AS series_code, 'ticker' AS source, trade_date AS date, close AS value FROM closes
+    UNION ALL
+    SELECT series_code, 'observations' AS source, obs_date AS date, value FROM rates
+), j AS (
+    SELECT m.market, m.measure, v.date, v.value FROM vals v
+    JOIN market_series m ON m.series_code = v.series_code AND m.source = v.source
+    WHERE v.value IS NOT NULL
+)
+SELECT market, date,
+       max(value) FILTER (WHERE measure = 'oil_price_usd') AS oil_price_usd,
+       max(value) FILTER (WHERE measure = 'cadusd_rate') AS cadusd_rate,
+       max(value) FILTER (WHERE measure = 'natgas_price') AS natgas_price,
+       max(value) FILTER (WHERE measure = 'alberta_etf') AS alberta_etf,
+       max(value) FILTER (WHERE measure = 'overnight_rate') AS overnight_rate,
+       max(value) FILTER (WHERE measure = 'ca_5yr_bond_yield') AS ca_5yr_bond_yield
+FROM j GROUP BY market, date
+"""
+
+MONTHLY_INDICATOR_PANEL_SQL = f"""
+WITH daily AS ({DAILY_INDICATOR_PANEL_SQL}),
+m AS (
+    SELECT market, CAST(date_trunc('month', date) AS DATE) AS month,
+           arg_max(oil_price_usd, date) FILTER (WHERE oil_price_usd IS NOT NULL) AS oil_price_usd,
+           arg_max(cadusd_rate, date) FILTER (WHERE cadusd_rate IS NOT NULL) AS cadusd_rate,
+           arg_max(natgas_price, date) FILTER (WHERE natgas_price IS NOT NULL) AS natgas_price,
+           arg_max(alberta_etf, date) FILTER (WHERE alberta_etf IS NOT NULL) AS alberta_etf,
+           arg_max(overnight_rate, date) FILTER (WHERE overnight_rate IS NOT NULL) AS overnight_rate,
+           arg_max(ca_5yr_bond_yield, date) FILTER (WHERE ca_5yr_bond_yield IS NOT NULL) AS ca_5yr_bond_yield
+    FROM daily GROUP BY 1, 2
+), bounds AS (SELECT market, min(month) AS lo, max(month) AS hi FROM m GROUP BY market),
+spine AS (SELECT market, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM bounds)
+SELECT s.market, s.month,
+       last_value(m.oil_price_usd IGNORE NULLS) OVER w AS oil_price_usd,
+       last_value(m.cadusd_rate IGNORE NULLS) OVER w AS cadusd_rate,
+       last_value(m.natgas_price IGNORE NULLS) OVER w AS natgas_price,
+       last_value(m.alberta_etf IGNORE NULLS) OVER w AS alberta_etf,
+       last_value(m.overnight_rate IGNORE NULLS) OVER w AS overnight_rate,
+       last_value(m.ca_5yr_bond_yield IGNORE NULLS) OVER w AS ca_5yr_bond_yield
+FROM spine s LEFT JOIN m ON m.market = s.market AND m.month = s.month
+WINDOW w AS (PARTITION BY s.market ORDER BY s.month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+ANNUAL_INDICATOR_ROLLUP_SQL = f"""
+WITH monthly AS ({MONTHLY_INDICATOR_PANEL_SQL})
+SELECT market, CAST(year(month) AS INTEGER) AS year,
+       avg(oil_price_usd) AS oil_price_avg, avg(overnight_rate) AS overnight_rate_avg,
+       avg(ca_5yr_bond_yield) AS bond_yield_avg, avg(cadusd_rate) AS cadusd_avg,
+       avg(natgas_price) AS natgas_avg, avg(alberta_etf) AS alberta_etf_avg,
+       arg_max(oil_price_usd, month) FILTER (WHERE oil_price_usd IS NOT NULL) AS oil_price_dec,
+       arg_max(overnight_rate, month) FILTER (WHERE overnight_rate IS NOT NULL) AS overnight_rate_dec
+FROM monthly GROUP BY 1, 2
+"""
+
+CURRENT_MONTH_EXTENSION_SQL = f"""
+WITH monthly AS ({MONTHLY_INDICATOR_PANEL_SQL}),
+target AS (
+    SELECT CAST(date_trunc('month', max(t)) AS DATE) AS month FROM (
+        SELECT max(fetched_at) AS t FROM ticker_closes UNION ALL SELECT max(fetched_at) FROM rate_observations)
+), latest AS (
+    SELECT *, row_number() OVER (PARTITION BY market ORDER BY month DESC) AS rn FROM monthly
+)
+SELECT market, month, oil_price_usd, cadusd_rate, natgas_price, alberta_etf, overnight_rate, ca_5yr_bond_yield
+FROM monthly
+UNION ALL
+SELECT l.market, t.month, l.oil_price_usd, l.cadusd_rate, l.natgas_price, l.alberta_etf, l.overnight_rate,
+       l.ca_5yr_bond_yield
+FROM latest l, target t WHERE l.rn = 1 AND l.month < t.month
+"""
+
+MONTHLY_MEAN_RESAMPLE_SQL = f"""
+WITH closes AS ({TICKER_CLOSE_CLEAN_SQL}),
+t AS (SELECT ticker, CAST(date_trunc('month', trade_date) AS DATE) AS month, close FROM closes),
+means AS (SELECT ticker, month, avg(close) AS mean_close, count(close) AS days FROM t GROUP BY 1, 2),
+bounds AS (SELECT ticker, min(month) AS lo, max(month) AS hi FROM t GROUP BY 1),
+spine AS (SELECT ticker, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM bounds)
+SELECT s.ticker, s.month, m.mean_close, coalesce(m.days, 0) AS days
+FROM spine s LEFT JOIN means m ON m.ticker = s.ticker AND m.month = s.month
+"""
+
+LATEST_N_ROWS_SQL = f"""
+WITH closes AS ({TICKER_CLOSE_CLEAN_SQL})
+SELECT ticker, trade_date, close, pos FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS INTEGER) AS pos FROM closes)
+WHERE pos <= 20
+"""
+
+TRAILING_WINDOW_ROWS_SQL = f"""
+WITH closes AS ({TICKER_CLOSE_CLEAN_SQL})
+SELECT ticker, trade_date, close FROM (
+    SELECT *, max(trade_date) OVER (PARTITION BY ticker) AS latest FROM closes)
+WHERE trade_date >= latest - INTERVAL 90 DAY
+"""
+
+TAIL_MEANS_SQL = f"""
+WITH closes AS ({TICKER_CLOSE_CLEAN_SQL}),
+crude AS (
+    SELECT c.*, m.market FROM closes c JOIN market_series m
+    ON m.series_code = c.ticker AND m.measure = 'oil_price_usd' AND m.source = 'ticker'
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS rn FROM crude
+), jan AS (
+    SELECT ticker, trade_date, row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS jrn
+    FROM crude WHERE month(trade_date) = 1
+)
+SELECT r.ticker, r.market, max(r.trade_date) AS latest_date,
+       max(r.close) FILTER (WHERE r.rn = 1) AS latest_close,
+       avg(r.close) FILTER (WHERE r.rn <= 30) AS mean_30,
+       avg(r.close) FILTER (WHERE r.rn <= 90) AS mean_90,
+       avg(r.close) FILTER (WHERE j.jrn <= 31) AS jan_mean_31
+FROM ranked r LEFT JOIN jan j ON j.ticker = r.ticker AND j.trade_date = r.trade_date
+GROUP BY r.ticker, r.market
+"""
+
+OIL_HISTOGRAM_90D_SQL = f"""
+WITH closes AS ({TICKER_CLOSE_CLEAN_SQL}),
+crude AS (
+    SELECT c.* FROM closes c JOIN market_series m
+    ON m.series_code = c.ticker AND m.measure = 'oil_price_usd' AND m.source = 'ticker'
+), last90 AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC) AS rn FROM crude)
+    WHERE rn <= 90 AND close IS NOT NULL
+), b AS (
+    SELECT l.*, min(close) OVER (PARTITION BY ticker) AS lo_, max(close) OVER (PARTITION BY ticker) AS hi_
+    FROM last90 l
+), binned AS (
+    SELECT ticker, lo_, hi_,
+           CASE WHEN hi_ = lo_ THEN 1 ELSE least(20, CAST(floor((close - lo_) / (hi_ - lo_) * 20) AS INTEGER) + 1) END
+           AS bin
+    FROM b
+)
+SELECT ticker, bin, lo_ + (bin - 1) * ((hi_ - lo_) / 20) AS lo,
+       CASE WHEN bin = 20 THEN hi_ ELSE lo_ + bin * ((hi_ - lo_) / 20) END AS hi, count(*) AS count
+FROM binned GROUP BY ticker, bin, lo_, hi_
+"""

@@ -24,7 +24,7 @@ from hearthstat.plans import assessments, features, housing, indicators
 from hearthstat.plans.features import (DAILY_FEATURES, DAILY_TARGET, MONTHLY_FEATURES, MONTHLY_TARGET,
                                        complete_rows)
 from hearthstat.plans.landed import Landed
-from hearthstat.session import save_and_reload, ship_package, shared_dir, table_path
+from hearthstat.session import materialize, save_and_reload, ship_package, shared_dir, table_path
 
 ANNUAL_FEATURES = [
     "oil_price_avg", "oil_price_dec", "overnight_rate_avg", "overnight_rate_dec", "bond_yield_avg",
@@ -164,8 +164,8 @@ def annual_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """(panel, held-out predictions, saved full-data models) of the annual growth model."""
     panel = assessments.annual_panel_build(spark, data_dir)
     rows = annual_training_rows(panel)
-    preds = save_and_reload(spark, leave_one_out(rows, ANNUAL_FEATURES, ANNUAL_TARGET, ANNUAL_PARAMS),
-                            "predictions/annual_loo")
+    preds = materialize(spark, leave_one_out(rows, ANNUAL_FEATURES, ANNUAL_TARGET, ANNUAL_PARAMS),
+                        "annual_loo_predictions")
     models = save_models(spark, fit_full_models(rows, "annual", ANNUAL_FEATURES, ANNUAL_TARGET, ANNUAL_PARAMS),
                          "annual")
     upsert_metrics(spark, held_out_metrics(preds, "annual", ANNUAL_TARGET))
@@ -259,10 +259,10 @@ def daily_month_aligned_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(features, held-out fold predictions, saved full-data models) of the monthly model."""
-    feats = save_and_reload(spark, features.monthly_feature_build(spark, data_dir), "features/monthly")
+    feats = materialize(spark, features.monthly_feature_build(spark, data_dir), "monthly_features")
     rows = complete_rows(feats, MONTHLY_FEATURES, MONTHLY_TARGET)
-    preds = save_and_reload(spark, fold_predictions(rows, monthly_folds(feats), MONTHLY_FEATURES,
-                                                    MONTHLY_TARGET, MONTHLY_PARAMS), "predictions/monthly_cv")
+    preds = materialize(spark, fold_predictions(rows, monthly_folds(feats), MONTHLY_FEATURES,
+                                                MONTHLY_TARGET, MONTHLY_PARAMS), "monthly_cv_predictions")
     models = save_models(spark, fit_full_models(rows, "monthly", MONTHLY_FEATURES, MONTHLY_TARGET,
                                                 MONTHLY_PARAMS), "monthly")
     upsert_metrics(spark, held_out_metrics(preds, "monthly", MONTHLY_TARGET))
@@ -305,23 +305,35 @@ def monthly_next_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily
 
-def daily_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(daily features, held-out fold predictions, saved full-data models) of the daily model."""
-    monthly_feats = save_and_reload(spark, features.monthly_feature_build(spark, data_dir), "features/monthly")
-    feats = save_and_reload(spark, features.build_daily_features(indicators.daily_panel(spark, data_dir),
-                                                                 monthly_feats), "features/daily")
+class DailyModelRun:
+    """Outputs of one daily model run: inputs, held-out predictions and saved models."""
+
+    def __init__(self, daily: DataFrame, monthly_features: DataFrame, features: DataFrame,
+                 predictions: DataFrame, models: DataFrame):
+        self.daily, self.monthly_features, self.features = daily, monthly_features, features
+        self.predictions, self.models = predictions, models
+
+    def scores(self) -> DataFrame:
+        return build_pressure_scores(self.features, self.daily, self.models)
+
+
+def daily_model_run(spark: SparkSession, data_dir: str) -> DailyModelRun:
+    """Build daily features, cross-validate, fit and save the per-market daily models."""
+    daily = materialize(spark, indicators.daily_panel(spark, data_dir), "daily_panel")
+    monthly_feats = materialize(spark, features.monthly_feature_build(spark, data_dir), "monthly_features")
+    feats = materialize(spark, features.build_daily_features(daily, monthly_feats), "daily_features")
     rows = complete_rows(feats, DAILY_FEATURES, DAILY_TARGET)
-    preds = save_and_reload(spark, fold_predictions(rows, daily_folds(feats), DAILY_FEATURES, DAILY_TARGET,
-                                                    DAILY_PARAMS), "predictions/daily_cv")
+    preds = materialize(spark, fold_predictions(rows, daily_folds(feats), DAILY_FEATURES, DAILY_TARGET,
+                                                DAILY_PARAMS), "daily_cv_predictions")
     models = save_models(spark, fit_full_models(rows, "daily", DAILY_FEATURES, DAILY_TARGET, DAILY_PARAMS),
                          "daily")
     upsert_metrics(spark, held_out_metrics(preds, "daily", DAILY_TARGET))
-    return feats, preds, models
+    return DailyModelRun(daily, monthly_feats, feats, preds, models)
 
 
 def daily_pressure_model_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanding-window held-out predictions of next month's change from daily features."""
-    return daily_models(spark, data_dir)[1]
+    return daily_model_run(spark, data_dir).predictions
 
 
 def build_pressure_scores(daily_features: DataFrame, daily: DataFrame, models: DataFrame) -> DataFrame:
@@ -334,14 +346,9 @@ def build_pressure_scores(daily_features: DataFrame, daily: DataFrame, models: D
         "market", "date", "oil_price_usd", "housing_pressure_score")
 
 
-def pressure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats, _, models = daily_models(spark, data_dir)
-    return build_pressure_scores(feats, indicators.daily_panel(spark, data_dir), models)
-
-
 def daily_pressure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pressure score table and return it."""
-    return save_and_reload(spark, pressure_scores(spark, data_dir), "pressure_scores")
+    return save_and_reload(spark, daily_model_run(spark, data_dir).scores(), "pressure_scores")
 
 
 # ---------------------------------------------------------------- importances
@@ -358,7 +365,7 @@ def build_importance_ranking(models: DataFrame) -> DataFrame:
 def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     annual = annual_models(spark, data_dir)[2]
     monthly = monthly_models(spark, data_dir)[2]
-    daily = daily_models(spark, data_dir)[2]
+    daily = daily_model_run(spark, data_dir).models
     return build_importance_ranking(annual.unionByName(monthly).unionByName(daily))
 
 

@@ -42,6 +42,12 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session with no shared folder named: use a fresh one.
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hearthstat-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and tables")
 
 
@@ -71,7 +77,20 @@ def save_and_reload(spark: SparkSession, df: DataFrame, name: str, partition_by:
 
 def run_scoped_path(spark: SparkSession, name: str) -> str:
     """A fresh folder in the shared folder for one run of a job."""
-    return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/runs/{name.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a fresh folder of this run and read it back.
+
+    This cuts lineage (a lost executor re-reads the files instead of
+    recomputing the plan) and lets several branches reuse one computation.
+    Every call gets its own folder, so a later step can never overwrite files
+    that an earlier, still-lazy DataFrame reads.
+    """
+    path = run_scoped_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:

@@ -44,7 +44,7 @@ def observation_rows(payloads: DataFrame) -> DataFrame:
     raw_value = F.get_json_object(F.element_at("_o", F.col("series_code")), "$.v")
     return exploded.select(
         "series_code",
-        F.to_date(F.element_at("_o", F.lit("d"))).alias("obs_date"),
+        F.try_to_date(F.element_at("_o", F.lit("d"))).alias("obs_date"),
         to_number(raw_value).alias("value"),
         "fetched_at", "fetch_id",
     ).where(F.col("obs_date").isNotNull())
@@ -58,3 +58,31 @@ def parse_rate_payloads(payloads: DataFrame) -> DataFrame:
     every copy is NULL. Dates are kept as written, without calendar fill.
     """
     return keep_latest_value(observation_rows(payloads), ["series_code", "obs_date"], "value", "fetched_at")
+
+
+# DuckDB statement of the parsed observations, used to check parse_rate_payloads.
+RATE_PAYLOAD_PARSE_SQL = r"""
+WITH usable AS (
+    SELECT series_code, fetched_at, payload FROM rate_observations
+    WHERE http_status = 200 AND json_valid(payload)
+), arrays AS (
+    SELECT series_code, fetched_at, json_extract(payload, '$.observations') AS obs FROM usable
+), items AS (
+    SELECT series_code, fetched_at, unnest(CAST(obs AS JSON[])) AS o FROM arrays WHERE json_type(obs) = 'ARRAY'
+), raw AS (
+    SELECT series_code, fetched_at, TRY_CAST(json_extract_string(o, '$.d') AS DATE) AS obs_date,
+           json_extract_string(json_extract(o, '$."' || series_code || '"'), '$.v') AS v
+    FROM items
+), typed AS (
+    SELECT series_code, obs_date, fetched_at,
+           CASE WHEN regexp_full_match(v, '\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*')
+                THEN CAST(trim(v) AS DOUBLE) END AS value
+    FROM raw WHERE obs_date IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY series_code, obs_date ORDER BY fetched_at DESC, value DESC) AS rn
+    FROM typed WHERE value IS NOT NULL
+)
+SELECT k.series_code, k.obs_date, b.value
+FROM (SELECT DISTINCT series_code, obs_date FROM typed) k
+LEFT JOIN ranked b ON b.series_code = k.series_code AND b.obs_date = k.obs_date AND b.rn = 1
+"""

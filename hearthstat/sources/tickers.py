@@ -15,3 +15,15 @@ def clean_closes(closes: DataFrame) -> DataFrame:
     dates are kept as given.
     """
     return keep_latest_value(closes, ["ticker", "trade_date"], "close", "fetched_at")
+
+
+# DuckDB statement of the cleaned closes, used to check clean_closes.
+TICKER_CLOSE_CLEAN_SQL = """
+SELECT k.ticker, k.trade_date, b.close
+FROM (SELECT DISTINCT ticker, trade_date FROM ticker_closes) k
+LEFT JOIN (
+    SELECT ticker, trade_date, close,
+           row_number() OVER (PARTITION BY ticker, trade_date ORDER BY fetched_at DESC, close DESC) AS rn
+    FROM ticker_closes WHERE close IS NOT NULL
+) b ON b.ticker = k.ticker AND b.trade_date = k.trade_date AND b.rn = 1
+"""
