@@ -26,7 +26,8 @@ def maintain_closes(spark: SparkSession, landing_dir: str, table_dir: str, check
                     max_files_per_batch: int = 1) -> None:
     """Process every landed file of fetched closes not yet seen, upserting the closes table."""
     stream = (spark.readStream.schema(SCHEMAS["ticker_closes"])
-              .option("maxFilesPerTrigger", max_files_per_batch).parquet(landing_dir))
+              .option("maxFilesPerTrigger", max_files_per_batch)
+              .option("recursiveFileLookup", "true").parquet(landing_dir))
     latest = stream.groupBy("ticker", "trade_date").agg(
         latest_by(F.col("close"), F.col("fetched_at")).alias("close"))
 

@@ -40,7 +40,8 @@ def ingest_news_stream(spark: SparkSession, landing_dir: str, rules: DataFrame,
                        checkpoint: str, max_files_per_batch: int = 1) -> None:
     """Process every landed file of fetches not yet seen, appending newly accepted articles."""
     stream = (spark.readStream.schema(SCHEMAS["feed_payloads"])
-              .option("maxFilesPerTrigger", max_files_per_batch).parquet(landing_dir))
+              .option("maxFilesPerTrigger", max_files_per_batch)
+              .option("recursiveFileLookup", "true").parquet(landing_dir))
     articles_dir = f"{table_dir}/articles"
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -27,7 +27,8 @@ def extract_new_documents(spark: SparkSession, landing_dir: str, state_dir: str,
                           max_files_per_batch: int = 1) -> None:
     """Process every landed document not processed before."""
     stream = (spark.readStream.schema(SCHEMAS["stats_pages"])
-              .option("maxFilesPerTrigger", max_files_per_batch).parquet(landing_dir))
+              .option("maxFilesPerTrigger", max_files_per_batch)
+              .option("recursiveFileLookup", "true").parquet(landing_dir))
     processed_dir, extracted_dir = f"{state_dir}/processed", f"{state_dir}/extracted"
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -30,7 +30,8 @@ def score_arriving_days(spark: SparkSession, landing_dir: str, models: DataFrame
                         checkpoint: str, max_files_per_batch: int = 1) -> None:
     """Score every landed indicator file not yet seen with the fixed ``models``."""
     stream = (spark.readStream.schema(PANEL_SCHEMA)
-              .option("maxFilesPerTrigger", max_files_per_batch).parquet(landing_dir))
+              .option("maxFilesPerTrigger", max_files_per_batch)
+              .option("recursiveFileLookup", "true").parquet(landing_dir))
     panel_dir, scores_dir = f"{state_dir}/panel", f"{state_dir}/scores"
 
     def process(batch: DataFrame, batch_id: int) -> None:
