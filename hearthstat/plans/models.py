@@ -160,16 +160,21 @@ def annual_training_rows(panel: DataFrame) -> DataFrame:
     return complete_rows(panel, ANNUAL_FEATURES, ANNUAL_TARGET)
 
 
-def annual_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(panel, held-out predictions, saved full-data models) of the annual growth model."""
-    panel = assessments.annual_panel_build(spark, data_dir)
+def fit_annual(spark: SparkSession, panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Leave-one-out predictions and saved full-data models of the annual model; metrics are upserted."""
     rows = annual_training_rows(panel)
     preds = materialize(spark, leave_one_out(rows, ANNUAL_FEATURES, ANNUAL_TARGET, ANNUAL_PARAMS),
                         "annual_loo_predictions")
     models = save_models(spark, fit_full_models(rows, "annual", ANNUAL_FEATURES, ANNUAL_TARGET, ANNUAL_PARAMS),
                          "annual")
     upsert_metrics(spark, held_out_metrics(preds, "annual", ANNUAL_TARGET))
-    return panel, preds, models
+    return preds, models
+
+
+def annual_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(panel, held-out predictions, saved full-data models) of the annual growth model."""
+    panel = assessments.annual_panel_build(spark, data_dir)
+    return (panel, *fit_annual(spark, panel))
 
 
 def annual_growth_model_loo(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,13 +206,16 @@ def apply_scenarios(base: DataFrame, scenarios: list[tuple[str, dict]], feats: l
                            *[F.coalesce(F.col("_s.ov")[f], F.col(f)).alias(f) for f in feats])
 
 
-def annual_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next year's growth per market under base and override scenarios, with value and interval."""
-    src = Landed(spark, data_dir)
-    panel, preds, models = annual_models(spark, data_dir)
+def build_annual_forecast(panel: DataFrame, preds: DataFrame, models: DataFrame, daily: DataFrame,
+                          overrides: DataFrame) -> DataFrame:
+    """Next year's growth per market under base and override scenarios, with value and interval.
+
+    Base features are the market's latest panel row with the oil average and
+    year-end oil taken from that calendar year's daily closes.
+    """
     latest = panel.groupBy("market").agg(F.max_by(F.struct(*panel.columns), F.col("roll_year")).alias("r")) \
         .select("r.*")
-    daily = indicators.daily_panel(spark, data_dir).select("market", "date", "oil_price_usd")
+    daily = daily.select("market", "date", "oil_price_usd")
     oil_year = (daily.join(latest.select("market", "roll_year"), "market")
                 .where(F.year("date") == F.col("roll_year"))
                 .groupBy("market").agg(
@@ -218,7 +226,7 @@ def annual_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("oil_price_avg", F.coalesce("_oil_avg", "oil_price_avg"))
             .withColumn("oil_price_dec", F.coalesce("_oil_last", "oil_price_dec"))
             .select("market", "roll_year", *ANNUAL_FEATURES))
-    scen = apply_scenarios(base, scenario_table(src.table("scenario_overrides"), "annual"), ANNUAL_FEATURES)
+    scen = apply_scenarios(base, scenario_table(overrides, "annual"), ANNUAL_FEATURES)
     scored = score_with_models(scen, models, ANNUAL_FEATURES,
                                ["market", "scenario", "roll_year", "avg_assessed_value"], "pred_pct")
     sd = residual_sd(preds, ANNUAL_TARGET)
@@ -230,6 +238,13 @@ def annual_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("pred_pct") + CI_Z * F.col("resid_sd")).alias("ci_high_pct"))
 
 
+def annual_scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's growth per market under base and override scenarios, with value and interval."""
+    panel, preds, models = annual_models(spark, data_dir)
+    return build_annual_forecast(panel, preds, models, indicators.daily_panel(spark, data_dir),
+                                 Landed(spark, data_dir).table("scenario_overrides"))
+
+
 # ---------------------------------------------------------------- monthly
 
 def monthly_folds(monthly_features: DataFrame) -> DataFrame:
@@ -257,16 +272,21 @@ def daily_month_aligned_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_aligned_folds(rows, ["market"], "date")
 
 
-def monthly_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(features, held-out fold predictions, saved full-data models) of the monthly model."""
-    feats = materialize(spark, features.monthly_feature_build(spark, data_dir), "monthly_features")
+def fit_monthly(spark: SparkSession, feats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold predictions and saved full-data models of the monthly model; metrics are upserted."""
     rows = complete_rows(feats, MONTHLY_FEATURES, MONTHLY_TARGET)
     preds = materialize(spark, fold_predictions(rows, monthly_folds(feats), MONTHLY_FEATURES,
                                                 MONTHLY_TARGET, MONTHLY_PARAMS), "monthly_cv_predictions")
     models = save_models(spark, fit_full_models(rows, "monthly", MONTHLY_FEATURES, MONTHLY_TARGET,
                                                 MONTHLY_PARAMS), "monthly")
     upsert_metrics(spark, held_out_metrics(preds, "monthly", MONTHLY_TARGET))
-    return feats, preds, models
+    return preds, models
+
+
+def monthly_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(features, held-out fold predictions, saved full-data models) of the monthly model."""
+    feats = materialize(spark, features.monthly_feature_build(spark, data_dir), "monthly_features")
+    return (feats, *fit_monthly(spark, feats))
 
 
 def monthly_growth_model_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,13 +304,11 @@ def next_month_rows(series: DataFrame) -> DataFrame:
     return feats.join(appended, ["market", "date"], "left_semi")
 
 
-def monthly_next_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_monthly_forecast(series: DataFrame, preds: DataFrame, models: DataFrame,
+                           overrides: DataFrame) -> DataFrame:
     """Next month's benchmark change and price per market and scenario, with interval."""
-    src = Landed(spark, data_dir)
-    _, preds, models = monthly_models(spark, data_dir)
-    series = features.total_residential_series(housing.monthly_housing_panel(spark, data_dir))
     nxt = next_month_rows(series)
-    scen = apply_scenarios(nxt, scenario_table(src.table("scenario_overrides"), "monthly"), MONTHLY_FEATURES)
+    scen = apply_scenarios(nxt, scenario_table(overrides, "monthly"), MONTHLY_FEATURES)
     scen = scen.withColumn("oil_momentum", F.col("oil_lag1") - F.col("oil_lag3"))
     scored = score_with_models(scen, models, MONTHLY_FEATURES,
                                ["market", "scenario", "date", "price_lag1"], "pred_mom_pct")
@@ -303,6 +321,13 @@ def monthly_next_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("pred_mom_pct") + CI_Z * F.col("resid_sd")).alias("ci_high_pct"))
 
 
+def monthly_next_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's benchmark change and price per market and scenario, with interval."""
+    _, preds, models = monthly_models(spark, data_dir)
+    series = features.total_residential_series(housing.monthly_housing_panel(spark, data_dir))
+    return build_monthly_forecast(series, preds, models, Landed(spark, data_dir).table("scenario_overrides"))
+
+
 # ---------------------------------------------------------------- daily
 
 class DailyModelRun:
@@ -317,10 +342,8 @@ class DailyModelRun:
         return build_pressure_scores(self.features, self.daily, self.models)
 
 
-def daily_model_run(spark: SparkSession, data_dir: str) -> DailyModelRun:
-    """Build daily features, cross-validate, fit and save the per-market daily models."""
-    daily = materialize(spark, indicators.daily_panel(spark, data_dir), "daily_panel")
-    monthly_feats = materialize(spark, features.monthly_feature_build(spark, data_dir), "monthly_features")
+def fit_daily(spark: SparkSession, daily: DataFrame, monthly_feats: DataFrame) -> DailyModelRun:
+    """Daily features, fold predictions and saved full-data daily models; metrics are upserted."""
     feats = materialize(spark, features.build_daily_features(daily, monthly_feats), "daily_features")
     rows = complete_rows(feats, DAILY_FEATURES, DAILY_TARGET)
     preds = materialize(spark, fold_predictions(rows, daily_folds(feats), DAILY_FEATURES, DAILY_TARGET,
@@ -331,6 +354,13 @@ def daily_model_run(spark: SparkSession, data_dir: str) -> DailyModelRun:
     return DailyModelRun(daily, monthly_feats, feats, preds, models)
 
 
+def daily_model_run(spark: SparkSession, data_dir: str) -> DailyModelRun:
+    """Build daily features, cross-validate, fit and save the per-market daily models."""
+    daily = materialize(spark, indicators.daily_panel(spark, data_dir), "daily_panel")
+    monthly_feats = materialize(spark, features.monthly_feature_build(spark, data_dir), "monthly_features")
+    return fit_daily(spark, daily, monthly_feats)
+
+
 def daily_pressure_model_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanding-window held-out predictions of next month's change from daily features."""
     return daily_model_run(spark, data_dir).predictions
