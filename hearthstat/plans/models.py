@@ -182,28 +182,34 @@ def annual_growth_model_loo(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_models(spark, data_dir)[1]
 
 
-def scenario_table(overrides: DataFrame, horizon: str) -> list[tuple[str, dict]]:
-    """'base' (no overrides) and every scenario of the horizon with its feature overrides.
+def scenario_table(overrides: DataFrame, horizon: str) -> DataFrame:
+    """One row per scenario of the horizon with its feature overrides as a map, plus 'base' with none.
 
-    The overrides table is fixed and small; it is read once on the driver.
+    Stays a DataFrame: the scenarios are joined to the rows they apply to, so
+    the table never passes through the driver whatever its size.
     """
-    rows = overrides.where(F.col("horizon") == horizon).select("scenario", "feature", "value").collect()
-    table: dict[str, dict] = {"base": {}}
-    for r in rows:
-        table.setdefault(r["scenario"], {})[r["feature"]] = float(r["value"])
-    return sorted(table.items())
-
-
-def apply_scenarios(base: DataFrame, scenarios: list[tuple[str, dict]], feats: list[str]) -> DataFrame:
-    """One row per base row and scenario, with the scenario's feature values replaced."""
-    arr = F.array(*[F.struct(F.lit(name).alias("scenario"),
-                             F.create_map(*[x for k, v in sorted(ov.items()) for x in (F.lit(k), F.lit(v))])
-                             .cast("map<string,double>").alias("ov"))
-                    for name, ov in scenarios])
-    exploded = base.withColumn("_s", F.explode(arr))
+    named = (overrides.where(F.col("horizon") == horizon)
+             .dropDuplicates(["scenario", "feature"])
+             .groupBy("scenario")
+             .agg(F.map_from_entries(F.collect_list(F.struct("feature", F.col("value").cast("double"))))
+                  .alias("ov")))
+    spark = overrides.sparkSession
+    base = spark.createDataFrame([("base",)], "scenario string").select(
+        "scenario", F.create_map().cast("map<string,double>").alias("ov"))
+    # A scenario named 'base' in the table is the base row with its overrides.
+    return base.join(named, "scenario", "left_anti").unionByName(named)
+
+
+def apply_scenarios(base: DataFrame, scenarios: DataFrame, feats: list[str]) -> DataFrame:
+    """One row per base row and scenario, with the scenario's feature values replaced.
+
+    Every base row meets every scenario of the horizon; the equi-join on the
+    horizon column expresses that product without a cross join, and AQE picks
+    a broadcast only once it has measured the scenario side.
+    """
+    joined = base.withColumn("_h", F.lit(0)).join(scenarios.withColumn("_h", F.lit(0)), "_h")
     cols = [c for c in base.columns if c not in feats]
-    return exploded.select(*cols, F.col("_s.scenario").alias("scenario"),
-                           *[F.coalesce(F.col("_s.ov")[f], F.col(f)).alias(f) for f in feats])
+    return joined.select(*cols, "scenario", *[F.coalesce(F.col("ov")[f], F.col(f)).alias(f) for f in feats])
 
 
 def build_annual_forecast(panel: DataFrame, preds: DataFrame, models: DataFrame, daily: DataFrame,
