@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from hearthstat.plans import assessments, backfill, features, housing, indicators, models, news, reports
 from hearthstat.plans.landed import Landed
-from hearthstat.session import save_and_reload, table_path
+from hearthstat.session import read_saved, save_and_reload, table_path
 from hearthstat.sources import documents as docs
 from hearthstat.sources import feeds
 from hearthstat.sources.observations import parse_rate_payloads, quarantined_payloads
@@ -42,7 +42,7 @@ class Refresh:
         self.data_dir = data_dir
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.spark, name))
+        return read_saved(self.spark, name)
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         return save_and_reload(self.spark, df, name, partition_by)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,17 +65,44 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+def new_version() -> str:
+    """A fresh version label; labels sort in the order they were made."""
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+
+
 def save_and_reload(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite table ``name`` in the shared folder and return it read back.
+    """Save ``df`` as a new version of table ``name`` in the shared folder and return it read back.
 
-    Reading the written table cuts the lineage, so later steps neither recompute
-    the plan nor lose it when an executor goes away.
+    Each save goes to its own ``version=<label>`` folder under the table, so a
+    DataFrame returned by an earlier save keeps reading intact files when the
+    table is saved again. Readers of the table take its newest version
+    (``read_saved``). Reading the written files back cuts the lineage, so later
+    steps neither recompute the plan nor lose it when an executor goes away.
     """
-    path = table_path(spark, name)
+    path = f"{table_path(spark, name)}/version={new_version()}"
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
 
 
+def read_saved(spark: SparkSession, name: str) -> DataFrame:
+    """The newest complete saved version of table ``name``.
+
+    Versions are found by globbing their ``_SUCCESS`` markers with the Hadoop
+    FileSystem of the table folder (one small listing on the driver; a marker
+    exists only once a save has finished), so neither data files nor
+    unfinished saves are listed.
+    """
+    base = table_path(spark, name)
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(base).getFileSystem(sc._jsc.hadoopConfiguration())
+    found = fs.globStatus(hadoop_path(f"{base}/version=*/_SUCCESS")) or []
+    versions = [st.getPath().getParent().getName().split("=", 1)[1] for st in found]
+    if not versions:
+        raise FileNotFoundError(f"table {name} has no saved version under {base}")
+    return spark.read.parquet(f"{base}/version={max(versions)}")
+
+
 def run_scoped_path(spark: SparkSession, name: str) -> str:
     """A fresh folder in the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/runs/{name.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
