@@ -8,7 +8,7 @@ downstream (monthly panel, features, reports) reads that merged table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.plans import indicators
@@ -30,37 +30,65 @@ def _keep_latest_row(rows: DataFrame, key: list[str], order: list) -> DataFrame:
     return picked.select(*key, *[F.col(f"_r.{c}").alias(c) for c in payload])
 
 
+_ROW_MEASURES = ["sales", "new_listings", "inventory", "months_supply", "days_on_market", "benchmark_price",
+                 "benchmark_yoy_pct", "median_price", "average_price", "prev_benchmark_price"]
+
+
+def _page_row(from_table: bool, line_no: Column, ptype: Column, district: Column, values: Column,
+              present: list[str]) -> Column:
+    """One extracted row of a page in a layout shared by district lines and city-wide pages."""
+    measures = [(values[m] if m in present else F.lit(None)).cast("double").alias(m) for m in _ROW_MEASURES]
+    return F.struct(F.lit(from_table).alias("from_table"), line_no.cast("int").alias("line_no"),
+                    ptype.alias("property_type"), district.alias("district"), *measures)
+
+
 def build_extracted_stats(pages: DataFrame) -> DataFrame:
     """Typed housing rows from the page text of usable documents.
 
-    District tables give one row per district and type (TOTAL CITY is the city).
-    A city-wide page adds a city row only when its benchmark is valid and no
-    district table gave that city row. Where several documents cover one
-    market and month, the latest fetched document wins. ``loaded_at`` is the
-    document's fetch time.
+    District tables give one row per district and type (TOTAL CITY is the city);
+    within a document the first matching line counts. A city-wide page adds a
+    city row only when its benchmark is valid and no district table gave that
+    city row; within one load time the first such page counts. Where several
+    documents cover one market and month, the latest fetched document wins,
+    then the greater benchmark. ``loaded_at`` is the document's fetch time.
+
+    The page text is read and parsed once: every page yields its district
+    lines and city-wide figures as rows of one shape, reduced per document,
+    joined to the usable documents (a narrow scan without the text), and then
+    reduced to one row per key by a single ordering.
     """
-    validity = docs.document_validation(pages).where("valid").select("doc_id")
-    usable = pages.join(validity, "doc_id", "left_semi")
-    doc_info = usable.select("doc_id", "market", F.col("period").alias("date"),
-                             F.col("fetched_at").alias("loaded_at")).distinct()
-
-    district = docs.district_lines(usable).join(doc_info, "doc_id")
-    district_rows = district.select(*HOUSING_KEY, "loaded_at", "sales", "new_listings", "inventory",
-                                    "months_supply", "benchmark_price", "benchmark_yoy_pct")
-
-    city = docs.citywide_figures(usable).where(F.col("benchmark_price").isNotNull()).join(doc_info, "doc_id")
-    city_rows = city.select("market", "date", F.lit(CITY).alias("district"), "property_type", "loaded_at",
-                            "page_no", "sales", "new_listings", "inventory", "days_on_market",
-                            "benchmark_price", "median_price", "average_price", "prev_benchmark_price")
-    from_tables = district_rows.where(F.col("district") == CITY).select(*HOUSING_KEY)
-    city_rows = city_rows.join(from_tables, HOUSING_KEY, "left_anti")
-    # Within one document the first city-wide page of a type counts.
-    city_rows = _keep_latest_row(city_rows.withColumn("_neg_page", -F.col("page_no")).drop("page_no"),
-                                 [*HOUSING_KEY, "loaded_at"], ["_neg_page"]).drop("_neg_page")
-
-    union = district_rows.unionByName(city_rows, allowMissingColumns=True)
-    picked = _keep_latest_row(union, HOUSING_KEY, ["loaded_at", "benchmark_price"])
-    return picked.select(*HOUSING_COLUMNS, "loaded_at")
+    text = F.col("page_text")
+    kind = docs.page_kind(text)
+    ptype = docs.page_property_type(text)
+    district_text = F.when(kind == "district", text).otherwise(F.lit(""))
+    from_tables = F.transform(docs.district_matches(district_text), lambda m: _page_row(
+        True, m["line_no"], m["property_type"], m["district"], m, docs.DISTRICT_MEASURES))
+    figures = docs.citywide_values(F.when((kind == "citywide") & ptype.isNotNull(), text))
+    from_city_pages = F.filter(
+        F.array(_page_row(False, F.lit(0), ptype, F.lit(CITY), figures, docs.CITYWIDE_MEASURES)),
+        lambda r: r["benchmark_price"].isNotNull())
+    rows = pages.select("doc_id", "page_no", F.inline(F.concat(from_tables, from_city_pages)))
+
+    payload = ["page_no", *_ROW_MEASURES]
+    per_doc = (rows.groupBy("doc_id", "from_table", "property_type", "district")
+               .agg(F.min_by(F.struct(*payload), F.struct("page_no", "line_no")).alias("_r"))
+               .select("doc_id", "from_table", "property_type", "district", "_r.*"))
+
+    usable = (pages.groupBy("doc_id")
+              .agg(F.bool_and(docs.document_ok()).alias("_valid"),
+                   F.collect_set(F.struct("market", F.col("period").alias("date"),
+                                          F.col("fetched_at").alias("loaded_at"))).alias("_info"))
+              .where("_valid").select("doc_id", F.inline("_info")))
+    located = per_doc.join(usable, "doc_id")
+
+    # District-table rows beat city-wide pages; then the latest load; then the
+    # greater benchmark (district rows) or the first page (city-wide rows).
+    order = F.struct("from_table", "loaded_at",
+                     F.when(F.col("from_table"), F.col("benchmark_price")).alias("_b"),
+                     F.when(~F.col("from_table"), -F.col("page_no")).alias("_p"))
+    picked = located.groupBy(*HOUSING_KEY).agg(
+        F.max_by(F.struct(*HOUSING_MEASURES, "loaded_at"), order).alias("_r"))
+    return picked.select(*HOUSING_KEY, "_r.*").select(*HOUSING_COLUMNS, "loaded_at")
 
 
 def build_history_merge(history: DataFrame, extracted: DataFrame) -> DataFrame:

@@ -65,12 +65,17 @@ def close_number_gaps(text: Column) -> Column:
     return F.regexp_replace(joined, r"\$\s+", "\\$")
 
 
+def document_ok() -> Column:
+    """Per page row: the document is large enough and starts with the PDF magic."""
+    ok = (F.col("doc_bytes") >= MIN_DOCUMENT_BYTES) & F.col("doc_magic").startswith(DOCUMENT_MAGIC)
+    return F.coalesce(ok, F.lit(False))
+
+
 def document_validation(pages: DataFrame) -> DataFrame:
     """One row per document: usable when large enough and starting with the PDF magic."""
-    ok = (F.col("doc_bytes") >= MIN_DOCUMENT_BYTES) & F.col("doc_magic").startswith(DOCUMENT_MAGIC)
     return pages.groupBy("doc_id").agg(
         F.first("market").alias("market"), F.first("period").alias("period"),
-        F.bool_and(F.coalesce(ok, F.lit(False))).alias("valid"),
+        F.bool_and(document_ok()).alias("valid"),
         F.count("*").alias("pages"), F.count("page_text").alias("text_pages"))
 
 
@@ -104,6 +109,38 @@ def _numbered_lines(text: Column) -> Column:
         line.alias("line")))
 
 
+def district_matches(text: Column) -> Column:
+    """Array of the typed district lines of one page's text, in line order.
+
+    Each element is (line_no, property_type, district, sales, new_listings,
+    inventory, months_supply, benchmark_price, benchmark_yoy_pct); lines after
+    the fourth TOTAL CITY line are ignored. Works on any text; callers pass the
+    text of district summary pages only.
+    """
+    types = F.array(*[F.lit(t) for t in TABLE_TYPES])
+    matched = F.filter(_numbered_lines(text),
+                       lambda s: (s["table_no"] <= len(TABLE_TYPES)) & s["line"].rlike(DISTRICT_LINE))
+
+    def parsed(s: Column) -> Column:
+        def g(i: int) -> Column:
+            return F.regexp_extract(s["line"], DISTRICT_LINE, i)
+
+        name = g(1)
+        return F.struct(
+            s["line_no"].alias("line_no"), F.element_at(types, s["table_no"]).alias("property_type"),
+            F.when(name == "TOTAL CITY", F.lit(CITY_DISTRICT)).otherwise(name).alias("district"),
+            parse_count(g(2)).alias("sales"), parse_count(g(3)).alias("new_listings"),
+            parse_count(g(5)).alias("inventory"), to_number(g(6)).alias("months_supply"),
+            parse_count(g(7)).alias("benchmark_price"), to_number(g(8)).alias("benchmark_yoy_pct"))
+
+    return F.transform(matched, parsed)
+
+
+DISTRICT_MEASURES = ["sales", "new_listings", "inventory", "months_supply", "benchmark_price", "benchmark_yoy_pct"]
+CITYWIDE_MEASURES = ["sales", "new_listings", "inventory", "days_on_market", "benchmark_price", "median_price",
+                     "average_price", "prev_benchmark_price"]
+
+
 def district_lines(pages: DataFrame) -> DataFrame:
     """Typed measures of every district table line of district summary pages.
 
@@ -111,42 +148,30 @@ def district_lines(pages: DataFrame) -> DataFrame:
     after the fourth TOTAL CITY line are ignored.
     """
     district_pages = pages.where(page_kind(F.col("page_text")) == "district")
-    lines = district_pages.select("doc_id", "page_no", F.inline(_numbered_lines(F.col("page_text"))))
-    line = F.col("line")
-    matched = lines.where((F.col("table_no") <= len(TABLE_TYPES)) & line.rlike(DISTRICT_LINE))
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(line, DISTRICT_LINE, i)
-
-    name = g(1)
-    rows = matched.select(
-        "doc_id", "page_no", "line_no",
-        F.element_at(F.array(*[F.lit(t) for t in TABLE_TYPES]), F.col("table_no")).alias("property_type"),
-        F.when(name == "TOTAL CITY", F.lit(CITY_DISTRICT)).otherwise(name).alias("district"),
-        F.struct(parse_count(g(2)).alias("sales"), parse_count(g(3)).alias("new_listings"),
-                 parse_count(g(5)).alias("inventory"), to_number(g(6)).alias("months_supply"),
-                 parse_count(g(7)).alias("benchmark_price"), to_number(g(8)).alias("benchmark_yoy_pct"))
-        .alias("m"))
+    rows = district_pages.select("doc_id", "page_no", F.inline(district_matches(F.col("page_text"))))
     first = rows.groupBy("doc_id", "property_type", "district").agg(
-        F.min_by("m", F.struct("page_no", "line_no")).alias("m"))
+        F.min_by(F.struct(*DISTRICT_MEASURES), F.struct("page_no", "line_no")).alias("m"))
     return first.select("doc_id", "property_type", "district", "m.*")
 
 
+def citywide_values(text: Column) -> Column:
+    """Struct of the previous and current figures of one city-wide page's text (CITYWIDE_MEASURES)."""
+    t = close_number_gaps(text)
+    fields = {}
+    for label, out in CITYWIDE_LABELS:
+        pattern = label + _PAIR
+        current = parse_count(F.regexp_extract(t, pattern, 2))
+        fields[out] = valid_price(current) if out in PRICE_COLUMNS else current
+        if out == "benchmark_price":
+            fields["prev_benchmark_price"] = valid_price(parse_count(F.regexp_extract(t, pattern, 1)))
+    return F.struct(*[fields[c].alias(c) for c in CITYWIDE_MEASURES])
+
+
 def citywide_figures(pages: DataFrame) -> DataFrame:
     """Previous and current figures of each city-wide page that names a property type."""
     kind = page_kind(F.col("page_text"))
     ptype = page_property_type(F.col("page_text"))
-    cw = (pages.where((kind == "citywide") & ptype.isNotNull())
-          .select("doc_id", "page_no", ptype.alias("property_type"),
-                  close_number_gaps(F.col("page_text")).alias("_t")))
-    cols = []
-    for label, out in CITYWIDE_LABELS:
-        pattern = label + _PAIR
-        current = parse_count(F.regexp_extract("_t", pattern, 2))
-        cols.append((valid_price(current) if out in PRICE_COLUMNS else current).alias(out))
-        if out == "benchmark_price":
-            prev = parse_count(F.regexp_extract("_t", pattern, 1))
-            cols.append(valid_price(prev).alias("prev_benchmark_price"))
-    return cw.select("doc_id", "page_no", "property_type", *cols).select(
-        "doc_id", "page_no", "property_type", "sales", "new_listings", "inventory", "days_on_market",
-        "benchmark_price", "median_price", "average_price", "prev_benchmark_price")
+    cw = pages.where((kind == "citywide") & ptype.isNotNull())
+    return cw.select("doc_id", "page_no", ptype.alias("property_type"),
+                     citywide_values(F.col("page_text")).alias("v")).select(
+        "doc_id", "page_no", "property_type", *[f"v.{c}" for c in CITYWIDE_MEASURES])
