@@ -21,18 +21,6 @@ def weekday_monday0(date: Column) -> Column:
     return F.weekday(date)
 
 
-def month_spine(df: DataFrame, keys: list[str], month_col: str = "month") -> DataFrame:
-    """One row per key and calendar month from the key's first to last month.
-
-    ``df`` holds the keys and a month-start column; the spine is built per key
-    with ``sequence`` so it is computed where the key's bounds are, with no
-    driver round trip.
-    """
-    bounds = df.groupBy(*keys).agg(F.min(month_col).alias("_lo"), F.max(month_col).alias("_hi"))
-    return bounds.select(
-        *keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias(month_col))
-
-
 def month_range(start: str, end: str) -> Column:
     """Month starts from ``start`` to ``end`` inclusive, given as 'YYYY-MM' or dates."""
     lo = F.trunc(F.to_date(F.lit(start[:7] + "-01")), "month")

@@ -79,6 +79,35 @@ def momentum(col: str, n: int, keys: list[str], time: str) -> Column:
     return F.when(base != 0, F.col(col) / base - 1.0)
 
 
+def fill_month_gaps(df: DataFrame, keys: list[str], cols: list[str], carry: bool,
+                    month_col: str = "month") -> DataFrame:
+    """Add the calendar months missing between each key's rows.
+
+    Every row is followed by one row per month up to (not including) the key's
+    next month, so each key covers its first to last month. Added months keep
+    the row's ``cols`` when ``carry`` is true and hold NULL otherwise; other
+    columns are copied. One window sorts each key by month and ``sequence``
+    generates the gap months beside it, so neither a per-key calendar nor a
+    join back to it is needed. Rows with a NULL month are dropped.
+    """
+    month = F.col(month_col)
+    nxt = F.lead(month_col).over(Window.partitionBy(*keys).orderBy(month_col))
+    last = F.greatest(F.coalesce(F.add_months(nxt, -1), month), month)
+    spans = df.where(month.isNotNull()).withColumn(
+        "_months", F.sequence(month, last, F.expr("INTERVAL 1 MONTH")))
+    rows = spans.select(*[c for c in df.columns if c != month_col], "_months",
+                        F.posexplode("_months").alias("_gap", "_month"))
+    out = []
+    for c in df.columns:
+        if c == month_col:
+            out.append(F.col("_month").alias(month_col))
+        elif c in cols and not carry:
+            out.append(F.when(F.col("_gap") == 0, F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return rows.select(*out)
+
+
 def resample_last(df: DataFrame, keys: list[str], time: str, cols: list[str], period_col: str) -> DataFrame:
     """Per key and period: each column's non-null value at the latest time in the period."""
     t = F.col(time)

@@ -18,8 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthstat.functions.dates import month_spine, month_start
-from hearthstat.operators.series import forward_fill, latest_rows, resample_last
+from hearthstat.functions.dates import month_start
+from hearthstat.operators.series import fill_month_gaps, forward_fill, latest_rows, resample_last
 from hearthstat.plans.landed import Landed
 from hearthstat.session import save_and_reload
 from hearthstat.sources.observations import RATE_PAYLOAD_PARSE_SQL, parse_rate_payloads, quarantined_payloads
@@ -51,11 +51,9 @@ def build_daily_panel(market_series: DataFrame, closes: DataFrame, rates: DataFr
 def build_monthly_panel(daily: DataFrame) -> DataFrame:
     """Month-start rows per market: last non-null value in the month, carried over empty months."""
     monthly = resample_last(daily.withColumn("month", month_start(F.col("date"))),
-                            ["market"], "date", MEASURES, "month")
-    spine = month_spine(monthly, ["market"])
-    full = spine.join(monthly, ["market", "month"], "left")
-    filled = forward_fill(full, ["market"], "month", MEASURES)
-    return filled.select("market", "month", *MEASURES)
+                            ["market"], "date", MEASURES, "month").where(F.col("month").isNotNull())
+    filled = forward_fill(monthly, ["market"], "month", MEASURES)
+    return fill_month_gaps(filled.select("market", "month", *MEASURES), ["market"], MEASURES, carry=True)
 
 
 def build_annual_rollup(monthly: DataFrame) -> DataFrame:
@@ -80,14 +78,16 @@ def build_annual_rollup(monthly: DataFrame) -> DataFrame:
 def build_current_month_extension(monthly: DataFrame, as_of: dt.date) -> DataFrame:
     """Monthly rows plus, per market lacking ``as_of``'s month, a copy of its latest row for that month.
 
-    A market whose latest month is after ``as_of`` gets nothing added.
+    A market whose latest month is after ``as_of`` gets nothing added. The
+    latest row of each market is found with a window over the market's months
+    and emits its copy beside itself, so the panel is read once.
     """
     target = F.trunc(F.lit(as_of).cast("date"), "month")
-    latest = (monthly.groupBy("market")
-              .agg(F.max_by(F.struct(*MEASURES), F.col("month")).alias("_m"), F.max("month").alias("_last")))
-    added = latest.where(F.col("_last") < target).select(
-        "market", target.alias("month"), *[F.col(f"_m.{c}").alias(c) for c in MEASURES])
-    return monthly.select("market", "month", *MEASURES).unionByName(added)
+    month = F.col("month")
+    with_last = monthly.withColumn("_last", F.max("month").over(Window.partitionBy("market")))
+    last = F.col("_last")
+    months = F.when((month == last) & (last < target), F.array(month, target)).otherwise(F.array(month))
+    return with_last.select("market", F.explode(months).alias("month"), *MEASURES)
 
 
 def build_monthly_mean(closes: DataFrame) -> DataFrame:
@@ -95,9 +95,8 @@ def build_monthly_mean(closes: DataFrame) -> DataFrame:
     tagged = closes.withColumn("month", month_start(F.col("trade_date")))
     means = tagged.groupBy("ticker", "month").agg(F.avg("close").alias("mean_close"),
                                                   F.count("close").alias("days"))
-    spine = month_spine(tagged.select("ticker", "month"), ["ticker"])
-    return (spine.join(means, ["ticker", "month"], "left")
-            .select("ticker", "month", "mean_close", F.coalesce("days", F.lit(0)).alias("days")))
+    full = fill_month_gaps(means, ["ticker"], ["mean_close", "days"], carry=False)
+    return full.select("ticker", "month", "mean_close", F.coalesce("days", F.lit(0)).alias("days"))
 
 
 def build_trailing_window(closes: DataFrame, days: int) -> DataFrame:

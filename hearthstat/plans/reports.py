@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.functions.dates import month_spine, month_start
+from hearthstat.functions.dates import month_start
 from hearthstat.functions.numeric import apply_growth, oil_band, score_band
 from hearthstat.plans import housing, indicators, models, news
+from hearthstat.operators.series import fill_month_gaps
 from hearthstat.plans.landed import Landed
 from hearthstat.session import save_and_reload, table_path
 from hearthstat.sources.observations import payload_status
@@ -26,10 +27,10 @@ def build_score_vs_actual(scores: DataFrame, monthly_features: DataFrame) -> Dat
     """Monthly mean score per market on a full month spine, beside that month's actual change."""
     tagged = scores.withColumn("month", month_start(F.col("date")))
     means = tagged.groupBy("market", "month").agg(F.avg("housing_pressure_score").alias("avg_score"))
-    spine = month_spine(tagged.select("market", "month"), ["market"])
+    full = fill_month_gaps(means, ["market"], ["avg_score"], carry=False)
     actual = monthly_features.select("market", F.col("date").alias("month"),
                                      F.col("benchmark_mom_pct").alias("actual_mom_pct"))
-    return (spine.join(means, ["market", "month"], "left").join(actual, ["market", "month"], "left")
+    return (full.join(actual, ["market", "month"], "left")
             .select("market", "month", "avg_score", "actual_mom_pct"))
 
 
