@@ -136,6 +136,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFra
     names = members.groupBy("root").agg(F.min("first").alias("component_id"))
     named = (prints.join(members.select("fingerprint", "root").join(names, "root"), "fingerprint", "left")
              .select("fingerprint", F.coalesce("component_id", "first").alias("component_id")))
+    # Written first, so that both sides of the last join are plain shuffles and Spark can split a large group of copies.
+    named = materialize(spark, named, "component-names")
     return each.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
