@@ -6,6 +6,8 @@ each a 64-bit hash in a few numpy passes, so no Python string is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -64,26 +66,33 @@ def word_spans(text: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return edges[::2], edges[1::2], coded
 
 
-def word_hashes(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word of a text, in order."""
-    found, at = [], 0
+def blocks(text: np.ndarray, codes: np.ndarray) -> Iterator[np.ndarray]:
+    """The text in blocks cut between words; a word longer than a block is taken whole."""
+    at = 0
     while at < len(text):
         stop = min(at + BLOCK, len(text))
-        if stop < len(text):  # cut between words; a word longer than a block is taken whole
+        if stop < len(text):
             gaps = np.flatnonzero(codes[text[at:stop]] == 0)
             if len(gaps):
                 stop = at + int(gaps[-1]) + 1
             else:
                 rest = codes[text[stop:]] == 0
                 stop = stop + int(rest.argmax()) if rest.any() else len(text)
-        block = text[at:stop]
-        start, end, coded = word_spans(block, codes)
-        if len(start):
-            up, down = _power_tables(len(block) + 1)
-            total = np.zeros(len(block) + 1, np.uint64)
-            np.cumsum(coded * up[:len(block)], out=total[1:])
-            found.append(mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64)))
+        yield text[at:stop]
         at = stop
+
+
+def span_hashes(start: np.ndarray, end: np.ndarray, coded: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word of a block, from ``word_spans``."""
+    up, down = _power_tables(len(coded) + 1)
+    total = np.zeros(len(coded) + 1, np.uint64)
+    np.cumsum(coded * up[:len(coded)], out=total[1:])
+    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+def word_hashes(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word of a text, in order."""
+    found = [span_hashes(*word_spans(block, codes)) for block in blocks(text, codes)]
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
