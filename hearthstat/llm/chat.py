@@ -37,7 +37,7 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     turns, at = [], 0
     while at < len(formatted):
         turn = _TURN.match(formatted, at)
-        if not turn or "<|" in turn[1].replace(BREAK, "") or START in turn[2] or STOP in turn[2]:
+        if not turn or "<|" in turn[1].replace(BREAK, "\n") or START in turn[2] or STOP in turn[2]:
             raise ValueError(f"no turn begins at character {at}")
         turns.append((unescape(turn[1].replace(BREAK, "\n")), unescape(turn[2])))
         at = turn.end()
@@ -46,21 +46,16 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 def render(role: str, text: str) -> str:
     """One formatted turn that parses back to ``role`` and ``text``."""
-    shown_role, shown_text = role, text
-    for _ in range(3):
+    safe_role, safe_text = escape(role).replace("\n", BREAK), escape(text)
+    # As it is if it reads back so, else with more of it escaped until it does.
+    for shown_role, shown_text in ((role, text), (role, safe_text), (safe_role, text), (safe_role, safe_text)):
         formatted = f"{START}{shown_role}\n{shown_text}{STOP}\n"
         try:
-            back = parse(formatted)
+            if parse(formatted) == [(role, text)]:
+                return formatted
         except ValueError:
-            back = []
-        if back == [(role, text)]:
-            return formatted
-        # What to escape: the text, unless it comes back whole beside a plain role.
-        if shown_role == role and (len(back) != 1 or back[0][0] != role) and re.search(r"<\\*\||\n", role):
-            shown_role = escape(role).replace("\n", BREAK)
-        elif shown_text == text:
-            shown_text = escape(text)
-    raise ValueError("a turn doesn't read back as it was")  # escaped content always does
+            pass
+    raise AssertionError("escaped content reads back")
 
 
 def format_turns(conversations: DataFrame) -> DataFrame:
