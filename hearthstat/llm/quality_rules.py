@@ -43,21 +43,33 @@ def _characters(text: Column, wanted: str) -> Column:
 
 
 def _repeat_words(words: Column, size: int = 3) -> Column:
-    """Words inside windows of ``size`` words that occur twice or more, from sorted window hashes."""
+    """Words inside windows of ``size`` words that occur twice or more.
+
+    Windows are hashed and sorted, so equal ones meet and long texts take little
+    more than linear time. The low part of each hash is replaced by the window's
+    place, which lets plain longs be sorted; equality is then judged on the
+    whole hashes.
+    """
     def covered(places: Column) -> Column:
-        start = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
-        return F.aggregate(F.array_sort(places), start, lambda a, p: F.struct(
+        start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
+        return F.aggregate(F.sort_array(places), start, lambda a, p: F.struct(
             (p + size).alias("end"), (a["n"] + size - F.greatest(a["end"] - p, F.lit(0))).alias("n")))["n"]
 
-    def repeated(sorted_: Column) -> Column:
-        same = lambda x, i: F.coalesce(x["h"] == F.get(sorted_, i)["h"], F.lit(False))
-        return covered(F.transform(F.filter(sorted_, lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["i"]))
+    def repeats(h: Column) -> Column:
+        n = F.size(h)
+        place = lambda x: F.pmod(x, n)
+        marked = F.transform(h, lambda x, i: F.shiftright(x, 1) - F.pmod(F.shiftright(x, 1), n) + i)
+
+        def repeated(s: Column) -> Column:
+            full = lambda x: F.get(h, place(x).cast("int"))
+            same = lambda x, i: F.coalesce(full(x) == full(F.get(s, i)), F.lit(False))
+            return covered(F.transform(F.filter(s, lambda x, i: same(x, i + 1) | same(x, i - 1)), place))
+
+        return F.when(F.size(F.array_distinct(h)) == n, 0).otherwise(_let(F.sort_array(marked), repeated))
 
     def windows(w: Column) -> Column:
-        hashes = F.transform(F.slice(w, 1, F.greatest(F.size(w) - size + 1, F.lit(0))),
-                             lambda _, i: F.xxhash64(*[F.get(w, i + k) for k in range(size)]))
-        return _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(
-            _let(F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i")))), repeated)))
+        return _let(F.transform(F.slice(w, 1, F.greatest(F.size(w) - size + 1, F.lit(0))),
+                                lambda _, i: F.xxhash64(*[F.get(w, i + k) for k in range(size)])), repeats)
 
     return _let(words, windows)
 
