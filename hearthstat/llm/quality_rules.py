@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.llm import documents
+from hearthstat.llm.columns import let
 
 BLANK = r"[\x20\x09-\x0D]+"
 
@@ -33,11 +34,6 @@ BASE = ("few_words", "repeated_words")
 POLICIES = {"base-1": BASE, "prose-1": tuple(RULES)}
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, also where ``use`` reads it inside a lambda."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _characters(text: Column, wanted: str) -> Column:
     return F.char_length(F.regexp_replace(text, f"[^{wanted}]+", ""))
 
@@ -65,13 +61,13 @@ def _repeat_words(words: Column, size: int = 3) -> Column:
             same = lambda x, i: F.coalesce(full(x) == full(F.get(s, i)), F.lit(False))
             return covered(F.transform(F.filter(s, lambda x, i: same(x, i + 1) | same(x, i - 1)), place))
 
-        return F.when(F.size(F.array_distinct(h)) == n, 0).otherwise(_let(F.sort_array(marked), repeated))
+        return F.when(F.size(F.array_distinct(h)) == n, 0).otherwise(let(F.sort_array(marked), repeated))
 
     def windows(w: Column) -> Column:
-        return _let(F.transform(F.slice(w, 1, F.greatest(F.size(w) - size + 1, F.lit(0))),
+        return let(F.transform(F.slice(w, 1, F.greatest(F.size(w) - size + 1, F.lit(0))),
                                 lambda _, i: F.xxhash64(*[F.get(w, i + k) for k in range(size)])), repeats)
 
-    return _let(words, windows)
+    return let(words, windows)
 
 
 def ledger(docs: DataFrame) -> DataFrame:
