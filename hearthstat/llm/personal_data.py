@@ -170,8 +170,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(name: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+
     found = find_personal_data(documents.read(spark, data_dir))
-    count = {f"n_{name}": F.size(F.filter("spans", lambda s, name=name: s["kind"] == name)).cast("long") for name in BASE}
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE))
-    return found.select("doc_id", *[c.alias(n) for n, c in count.items()],
+    return found.select("doc_id", *[count(name) for name in BASE],
                         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
