@@ -10,11 +10,12 @@ confidence that all but ``reject`` of correctly labelled texts reach.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.llm import arrays, documents
@@ -124,33 +125,36 @@ def fit(docs: DataFrame, sample: int = 3000) -> LanguageModel:
     return train([r.text.encode() for r in rows], [r.lang for r in rows])
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Language of every document: (doc_id, lang_pred, score, accepted).
+def language_of(spark: SparkSession, model: LanguageModel) -> Callable[[Column], Column]:
+    """A function from a text column to its language: a struct of lang_pred, score and accepted.
 
     ``score`` is the calibrated probability of the predicted language.
     ``accepted`` is false where it stays below the model's threshold. Null texts
     and texts without a letter are ``und`` with score 0 and not accepted.
     """
-    spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    def apply(batches):
+    @F.arrow_udf("struct<lang_pred: string, score: double, accepted: boolean>")
+    def apply(text: pa.Array, letters: pa.Array) -> pa.Array:
         model = shared.value
-        for batch in batches:
-            data, at = arrays.texts(batch["text"])
-            names, scores = [], []
-            for i, letters in enumerate(batch["letters"].to_pylist()):
-                p = model.probabilities(model.scores(data[at[i]:at[i + 1]])) if letters else np.zeros(1)
-                names.append(model.languages[int(p.argmax())] if letters else UNKNOWN)
-                scores.append(float(p.max()))
-            accepted = [s >= model.threshold and s > 0 for s in scores]
-            yield pa.record_batch([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                                   pa.array(accepted, pa.bool_())], ["doc_id", "lang_pred", "score", "accepted"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters"))
-            .mapInArrow(apply, f"doc_id {kind}, lang_pred string, score double, accepted boolean"))
+        data, at = arrays.texts(text)
+        names, scores = [], []
+        for i, has_letters in enumerate(letters.to_pylist()):
+            p = model.probabilities(model.scores(data[at[i]:at[i + 1]])) if has_letters else np.zeros(1)
+            names.append(model.languages[int(p.argmax())] if has_letters else UNKNOWN)
+            scores.append(float(p.max()))
+        accepted = [s >= model.threshold and s > 0 for s in scores]
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()),
+                                           pa.array(accepted, pa.bool_())], ["lang_pred", "score", "accepted"])
+
+    return lambda text: apply(text, F.coalesce(text.rlike(r"\p{L}"), F.lit(False)))
+
+
+def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Language of every document: (doc_id, lang_pred, score, accepted)."""
+    found = language_of(docs.sparkSession, model)(F.col("text"))
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
 def language_identification(spark: SparkSession, data_dir: str) -> DataFrame:
