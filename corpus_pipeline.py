@@ -15,28 +15,34 @@ from hearthstat.llm import contamination, documents, fingerprints, language, pac
 from hearthstat.session import materialize
 
 
-def _keep(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is among the distinct ``kept_ids`` (null ids match each other)."""
-    kept = kept_ids.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+def _drop(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is not in ``ids``.
+
+    The ids are written first: their size is then known, so Spark broadcasts a
+    short list and leaves the texts where they are, and shuffles both otherwise.
+    """
+    dropped = materialize(docs.sparkSession, ids.select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language the model accepts; texts without letters and unknown languages go."""
-    found = language.identify(docs, language.fit(docs))
-    return _keep(docs, found.where("accepted"))
+    return docs.where(language.language_of(spark, language.fit(docs))(F.col("text"))["accepted"])
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest id; a repeated id stays once."""
     found = fingerprints.near_duplicates(docs, shingle=3, bits=2)
-    return _keep(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))).dropDuplicates(["doc_id"])
+    kept = _drop(docs, found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    # Bringing the rows of an id together moves all texts, so it is done only for tables that repeat ids.
+    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept if unique else kept.dropDuplicates(["doc_id"])
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in a benchmark."""
     found = contamination.contamination(docs, documents.read(spark, data_dir, "benchmark"))
-    return _keep(docs, found.where(~contamination.is_contaminated()))
+    return _drop(docs, found.where(contamination.is_contaminated()))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
