@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthstat.llm import documents, tokenizers
-from hearthstat.session import materialize, read_if_exists, ship_package, table_path
+from hearthstat.session import materialize, read_if_exists, run_scoped_path, ship_package
 
 CACHE = "digest string, n_tokens long, tokenizer string"
 
@@ -30,6 +30,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     version = tokenizers.version(tokenizer)
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", text.alias("text"), F.sha2(text.cast("binary"), 256).alias("digest"))
+    sizes = materialize(spark, texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")),
+                        "text-digests")
 
     def known() -> DataFrame:
         stored = read_if_exists(spark, cache, CACHE)
@@ -43,16 +45,23 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
             counts = [len(ids(t)) for t in batch["text"].to_pylist()]
             yield pa.record_batch([batch["digest"], pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
-    missing = texts.select("digest", "text").join(known(), "digest", "left_anti").dropDuplicates(["digest"])
-    (missing.mapInArrow(encode, "digest string, n_tokens long").withColumn("tokenizer", F.lit(version))
+    # One document stands for each missing text. Their list is written first: if it is short, Spark broadcasts it.
+    missing = materialize(spark, sizes.groupBy("digest").agg(F.min("doc_id").alias("one")).join(known(), "digest", "left_anti"),
+                          "missing-texts")
+    chosen = (texts["digest"] == missing["digest"]) & texts["doc_id"].eqNullSafe(missing["one"])
+    (texts.join(missing, chosen, "left_semi").select("digest", "text").mapInArrow(encode, "digest string, n_tokens long")
+     .dropDuplicates(["digest"]).withColumn("tokenizer", F.lit(version))
      .write.mode("append").partitionBy("tokenizer").parquet(cache))
-    sizes = materialize(spark, texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")),
-                        "text-digests")
     return sizes.join(known(), "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
-def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 512) -> DataFrame:
-    """Bytes and tokens of every document, and whether it is longer than ``limit`` tokens."""
+def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, cache: str | None = None,
+                 limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than ``limit`` tokens.
+
+    ``cache`` is a shared folder that keeps counts from run to run; without one,
+    the run starts an empty cache of its own.
+    """
     counted = count_tokens(documents.read(spark, data_dir), tokenizer or tokenizers.default_path(),
-                           table_path(spark, "token_counts"))
+                           cache or run_scoped_path(spark, "token-counts"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
