@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -11,6 +13,11 @@ def month_start(date: Column) -> Column:
     return F.trunc(date, "month")
 
 
+def wall_time(moment: dt.datetime | Column) -> Column:
+    """A time without zone. It travels as text, so the driver's own time zone can't shift it."""
+    return moment if isinstance(moment, Column) else F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def year_start(year: Column) -> Column:
     """January 1 of an integer year."""
     return F.make_date(year, F.lit(1), F.lit(1))

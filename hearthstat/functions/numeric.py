@@ -25,11 +25,6 @@ def pct_change(current: Column, previous: Column) -> Column:
     return F.when(previous != 0, (current / previous - 1.0) * 100.0)
 
 
-def ratio_change(current: Column, previous: Column) -> Column:
-    """current / previous - 1 as a fraction; NULL on NULL or zero previous."""
-    return F.when(previous != 0, current / previous - 1.0)
-
-
 def apply_growth(level: Column, pct: Column) -> Column:
     """level * (1 + pct / 100)."""
     return level * (1.0 + pct / 100.0)

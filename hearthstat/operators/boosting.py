@@ -38,12 +38,8 @@ def _soft(g: np.ndarray, alpha: float) -> np.ndarray:
 
 
 def _bin_edges(x: np.ndarray, max_bins: int) -> np.ndarray:
-    """Candidate thresholds: distinct values, or quantiles when there are many."""
-    values = np.unique(x)
-    if len(values) <= max_bins:
-        return values[:-1]
-    qs = np.quantile(x, np.linspace(0.0, 1.0, max_bins + 1)[1:-1])
-    return np.unique(qs)
+    """Candidate thresholds: the values at evenly spaced ranks."""
+    return np.unique(np.quantile(x, np.linspace(0.0, 1.0, max_bins + 1)[1:-1], method="lower"))
 
 
 def fit(X: np.ndarray, y: np.ndarray, params: BoosterParams) -> dict:

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import pct_change
-
 
 def series_window(keys: list[str], time: str):
     """Rows of each series in time order."""
@@ -45,22 +43,11 @@ def forward_fill(df: DataFrame, keys: list[str], time: str, cols: list[str]) ->
                        for c in df.columns])
 
 
-def add_pct_change(df: DataFrame, keys: list[str], time: str, col: str, out: str) -> DataFrame:
-    """100 * (value / previous row's value - 1) within each series."""
-    w = series_window(keys, time)
-    return df.withColumn(out, pct_change(F.col(col), F.lag(col, 1).over(w)))
-
-
 def lag_of(col: str, n: int, keys: list[str], time: str) -> Column:
     """Value ``n`` rows earlier in the series."""
     return F.lag(col, n).over(series_window(keys, time))
 
 
-def lead_of(col: str, n: int, keys: list[str], time: str) -> Column:
-    """Value ``n`` rows later in the series."""
-    return F.lead(col, n).over(series_window(keys, time))
-
-
 def prior_mean(col: str, n: int, keys: list[str], time: str) -> Column:
     """Mean of the previous ``n`` rows (not this one); NULL unless all n are present."""
     w = series_window(keys, time).rowsBetween(-n, -1)

@@ -8,9 +8,10 @@ downstream (monthly panel, features, reports) reads that merged table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hearthstat.functions.numeric import pct_change
 from hearthstat.plans import indicators
 from hearthstat.plans.landed import Landed
 from hearthstat.session import save_and_reload
@@ -30,32 +31,19 @@ def _keep_latest_row(rows: DataFrame, key: list[str], order: list) -> DataFrame:
     return picked.select(*key, *[F.col(f"_r.{c}").alias(c) for c in payload])
 
 
-_ROW_MEASURES = ["sales", "new_listings", "inventory", "months_supply", "days_on_market", "benchmark_price",
-                 "benchmark_yoy_pct", "median_price", "average_price", "prev_benchmark_price"]
-
-
 def _page_row(from_table: bool, line_no: Column, ptype: Column, district: Column, values: Column,
               present: list[str]) -> Column:
     """One extracted row of a page in a layout shared by district lines and city-wide pages."""
-    measures = [(values[m] if m in present else F.lit(None)).cast("double").alias(m) for m in _ROW_MEASURES]
+    measures = [(values[m] if m in present else F.lit(None)).cast("double").alias(m) for m in HOUSING_MEASURES]
     return F.struct(F.lit(from_table).alias("from_table"), line_no.cast("int").alias("line_no"),
                     ptype.alias("property_type"), district.alias("district"), *measures)
 
 
-def build_extracted_stats(pages: DataFrame) -> DataFrame:
-    """Typed housing rows from the page text of usable documents.
-
-    District tables give one row per district and type (TOTAL CITY is the city);
-    within a document the first matching line counts. A city-wide page adds a
-    city row only when its benchmark is valid and no district table gave that
-    city row; within one load time the first such page counts. Where several
-    documents cover one market and month, the latest fetched document wins,
-    then the greater benchmark. ``loaded_at`` is the document's fetch time.
-
-    The page text is read and parsed once: every page yields its district
-    lines and city-wide figures as rows of one shape, reduced per document,
-    joined to the usable documents (a narrow scan without the text), and then
-    reduced to one row per key by a single ordering.
+def page_rows(pages: DataFrame) -> DataFrame:
+    """Housing rows of each page, marked ``from_table`` when a district table gave them.
+
+    The page text is read and parsed once: district lines and city-wide figures
+    come out in one shape. City-wide pages count only with a valid benchmark.
     """
     text = F.col("page_text")
     kind = docs.page_kind(text)
@@ -67,30 +55,63 @@ def build_extracted_stats(pages: DataFrame) -> DataFrame:
     from_city_pages = F.filter(
         F.array(_page_row(False, F.lit(0), ptype, F.lit(CITY), figures, docs.CITYWIDE_MEASURES)),
         lambda r: r["benchmark_price"].isNotNull())
-    rows = pages.select("doc_id", "page_no", F.inline(F.concat(from_tables, from_city_pages)))
+    return pages.select("doc_id", "page_no", F.inline(F.concat(from_tables, from_city_pages)))
+
+
+def page_sources(pages: DataFrame) -> DataFrame:
+    """What each page says about its document: market, month, fetch time and whether the file is usable."""
+    return pages.select("doc_id", "page_no", "market", F.col("period").alias("date"), "fetched_at",
+                        docs.document_ok().alias("ok"))
 
-    payload = ["page_no", *_ROW_MEASURES]
+
+def reduce_page_rows(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """One housing row per key from the rows of all pages.
+
+    Within a document the first matching line counts. District tables beat
+    city-wide pages; then the latest fetched document wins, then the greater
+    benchmark (district rows) or the first page (city-wide rows). ``loaded_at`` is
+    the time the document's last page was fetched.
+    """
+    payload = ["page_no", *HOUSING_MEASURES]
     per_doc = (rows.groupBy("doc_id", "from_table", "property_type", "district")
                .agg(F.min_by(F.struct(*payload), F.struct("page_no", "line_no")).alias("_r"))
                .select("doc_id", "from_table", "property_type", "district", "_r.*"))
-
-    usable = (pages.groupBy("doc_id")
-              .agg(F.bool_and(docs.document_ok()).alias("_valid"),
-                   F.collect_set(F.struct("market", F.col("period").alias("date"),
-                                          F.col("fetched_at").alias("loaded_at"))).alias("_info"))
-              .where("_valid").select("doc_id", F.inline("_info")))
-    located = per_doc.join(usable, "doc_id")
-
-    # District-table rows beat city-wide pages; then the latest load; then the
-    # greater benchmark (district rows) or the first page (city-wide rows).
+    usable = (sources.groupBy("doc_id").agg(
+        F.bool_and("ok").alias("_ok"), F.min("market").alias("market"), F.min("date").alias("date"),
+        F.max("fetched_at").alias("loaded_at")).where("_ok").drop("_ok"))
     order = F.struct("from_table", "loaded_at",
                      F.when(F.col("from_table"), F.col("benchmark_price")).alias("_b"),
                      F.when(~F.col("from_table"), -F.col("page_no")).alias("_p"))
-    picked = located.groupBy(*HOUSING_KEY).agg(
+    picked = per_doc.join(usable, "doc_id").groupBy(*HOUSING_KEY).agg(
         F.max_by(F.struct(*HOUSING_MEASURES, "loaded_at"), order).alias("_r"))
     return picked.select(*HOUSING_KEY, "_r.*").select(*HOUSING_COLUMNS, "loaded_at")
 
 
+def build_extracted_stats(pages: DataFrame) -> DataFrame:
+    """Typed housing rows from the page text of usable documents."""
+    return reduce_page_rows(page_rows(pages), page_sources(pages))
+
+
+def build_district_panel(merged: DataFrame) -> DataFrame:
+    """Every merged row's benchmark and its change from the series' previous row."""
+    before = F.lag("benchmark_price").over(Window.partitionBy("market", "district", "property_type").orderBy("date"))
+    return merged.select("market", "district", "property_type", "date", "benchmark_price",
+                         pct_change(F.col("benchmark_price"), before).alias("benchmark_mom_pct"))
+
+
+def build_benchmark_revisions(pages: DataFrame, merged: DataFrame) -> DataFrame:
+    """Last year's benchmark as each usable document repeats it, beside the merged history."""
+    sources = docs.document_validation(pages).where("valid").select("doc_id", "market", F.add_months("period", -12).alias("date"))
+    history = merged.where(F.col("district") == CITY).select(
+        "market", "date", "property_type", F.col("benchmark_price").alias("history_price"))
+    restated = docs.citywide_figures(pages).select(
+        "doc_id", "page_no", "property_type", F.col("prev_benchmark_price").alias("restated_price"))
+    return (restated.where(F.col("restated_price").isNotNull()).join(sources, "doc_id")
+            .join(history, ["market", "date", "property_type"], "left")
+            .select("doc_id", "page_no", "market", "date", "property_type", "restated_price", "history_price",
+                    pct_change(F.col("restated_price"), F.col("history_price")).alias("revision_pct")))
+
+
 def build_history_merge(history: DataFrame, extracted: DataFrame) -> DataFrame:
     """Landed history plus extracted rows, one row per key: latest loaded_at, then greater benchmark."""
     union = history.select(*HOUSING_COLUMNS, "loaded_at").unionByName(
@@ -171,6 +192,16 @@ def monthly_panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_and_reload(spark, monthly_housing_panel(spark, data_dir), "monthly_panel")
 
 
+def district_benchmark_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly benchmark and change of every market, district and property type."""
+    return build_district_panel(merged_history(spark, data_dir))
+
+
+def benchmark_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revised or misread prices: each document's figure for last year against the history."""
+    return build_benchmark_revisions(Landed(spark, data_dir).table("stats_pages"), merged_history(spark, data_dir))
+
+
 def latest_period_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_latest_period(merged_history(spark, data_dir))
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from hearthstat.plans import assessments, backfill, features, housing, indicators, models, news, reports
 from hearthstat.plans.landed import Landed
-from hearthstat.session import read_saved, save_and_reload, table_path
+from hearthstat.session import save_and_reload, table_path
 from hearthstat.sources import documents as docs
 from hearthstat.sources import feeds
 from hearthstat.sources.observations import parse_rate_payloads, quarantined_payloads
@@ -40,12 +40,17 @@ class Refresh:
         self.spark = spark
         self.src = Landed(spark, data_dir)
         self.data_dir = data_dir
+        self.saved: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return read_saved(self.spark, name)
+        """A table that this run has saved; versions of earlier runs or other folders never stand in for it."""
+        if name not in self.saved:
+            raise LookupError(f"this run has not saved {name}")
+        return self.saved[name]
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        return save_and_reload(self.spark, df, name, partition_by)
+        self.saved[name] = save_and_reload(self.spark, df, name, partition_by)
+        return self.saved[name]
 
     # -- ingestion
     def closes(self) -> DataFrame:
@@ -162,7 +167,7 @@ def run_steps(spark: SparkSession, steps: list[tuple[str, Callable[[], DataFrame
             outcomes.append((i, name, "ok", rows, time.time() - started, None))
         except Exception as err:  # record the failure and go on with the next step
             detail = "".join(traceback.format_exception_only(type(err), err)).strip()
-            outcomes.append((i, name, "failed", None, time.time() - started, detail[:2000]))
+            outcomes.append((i, name, "failed", None, time.time() - started, detail))
     return save_and_reload(spark, spark.createDataFrame(outcomes, OUTCOME_SCHEMA), "refresh_runs")
 
 

@@ -39,6 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        local = "://" not in configured and not configured.startswith("file:")
+        scheme = sc._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        if local and scheme.startswith("file:") and not sc.master.startswith("local"):
+            raise RuntimeError(f"spark.checkpoint.dir is {configured}, a plain local path; name a folder that all executors share")
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
@@ -67,7 +71,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def new_version() -> str:
     """A fresh version label; labels sort in the order they were made."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def save_and_reload(spark: SparkSession, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -18,9 +18,8 @@ from hearthstat.functions.numeric import to_number, valid_price
 MIN_DOCUMENT_BYTES = 10_000
 DOCUMENT_MAGIC = "%PDF"
 
-# District names as printed, longest first among shared prefixes; TOTAL CITY is the city.
-DISTRICTS = ["City Centre", "North East", "North West", "North", "West", "South East", "South", "East",
-             "TOTAL CITY"]
+# District names as printed, the city's total last.
+DISTRICTS = ["City Centre", "North East", "North", "North West", "West", "South", "South East", "East", "TOTAL CITY"]
 CITY_DISTRICT = "City"
 
 # District tables of a summary page, in page order.
@@ -100,13 +99,15 @@ def classify_pages(pages: DataFrame) -> DataFrame:
                         F.when(kind == "citywide", page_property_type(F.col("page_text"))).alias("property_type"))
 
 
-def _numbered_lines(text: Column) -> Column:
-    """Array of (line_no, table_no, line): table_no is 1 + TOTAL CITY lines above the line."""
-    lines = F.split(text, "\n")
-    return F.transform(lines, lambda line, i: F.struct(
-        i.alias("line_no"),
-        (F.size(F.filter(F.slice(lines, 1, i), lambda x: x.startswith("TOTAL CITY"))) + 1).alias("table_no"),
-        line.alias("line")))
+def _table_lines(text: Column) -> Column:
+    """Array of (table_no, line) of a page: table_no is 1 + the TOTAL CITY lines above the line.
+
+    The page is cut once before each TOTAL CITY line. Such a line closes the
+    table that the section before it holds.
+    """
+    sections = F.split(F.concat(F.lit("\n"), text), r"(?<=\n)(?=TOTAL CITY)")
+    return F.flatten(F.transform(sections, lambda section, k: F.transform(F.split(section, "\n"), lambda line, i: F.struct(
+        (k + F.when((k > 0) & (i == 0), 0).otherwise(1)).alias("table_no"), line.alias("line")))))
 
 
 def district_matches(text: Column) -> Column:
@@ -118,16 +119,16 @@ def district_matches(text: Column) -> Column:
     text of district summary pages only.
     """
     types = F.array(*[F.lit(t) for t in TABLE_TYPES])
-    matched = F.filter(_numbered_lines(text),
+    matched = F.filter(_table_lines(text),
                        lambda s: (s["table_no"] <= len(TABLE_TYPES)) & s["line"].rlike(DISTRICT_LINE))
 
-    def parsed(s: Column) -> Column:
+    def parsed(s: Column, i: Column) -> Column:
         def g(i: int) -> Column:
             return F.regexp_extract(s["line"], DISTRICT_LINE, i)
 
         name = g(1)
         return F.struct(
-            s["line_no"].alias("line_no"), F.element_at(types, s["table_no"]).alias("property_type"),
+            i.alias("line_no"), F.element_at(types, s["table_no"]).alias("property_type"),
             F.when(name == "TOTAL CITY", F.lit(CITY_DISTRICT)).otherwise(name).alias("district"),
             parse_count(g(2)).alias("sales"), parse_count(g(3)).alias("new_listings"),
             parse_count(g(5)).alias("inventory"), to_number(g(6)).alias("months_supply"),

@@ -1,11 +1,11 @@
-"""Incremental extraction of statistics documents as they land.
-
-Each micro-batch takes the pages of newly landed documents, skips documents
-already recorded as processed (a re-landed document is never processed
-twice), records every new doc_id with its validity, and appends the rows
-extracted from the valid ones. The housing table is the merge of landed
-history with all extracted rows, so it is the same whatever number of runs,
-with stops between them, processed the documents.
+"""Incremental extraction of statistics documents as their pages land.
+
+Pages of one document may land in different files. Each micro-batch takes the
+pages not seen before (a page that lands again is never processed twice),
+records what they say about their documents and appends the rows found on
+them, with the mark of the layout they came from. Reading the housing table
+reduces all rows per document exactly as the batch job does, so the result is
+the same however the pages were spread over files and runs.
 """
 
 from __future__ import annotations
@@ -14,41 +14,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearthstat.plans.housing import HOUSING_COLUMNS, build_extracted_stats, build_history_merge
-from hearthstat.sources.documents import document_validation
-from hearthstat.sources.tables import SCHEMAS
+from hearthstat.plans.housing import build_history_merge, page_rows, page_sources, reduce_page_rows
+from hearthstat.sources.tables import HOUSING_MEASURES, SCHEMAS
 from hearthstat.streaming.common import read_batches, run_available, write_batch
 
-PROCESSED_SCHEMA = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("valid", T.BooleanType())])
-EXTRACTED_SCHEMA = T.StructType([f for f in SCHEMAS["housing_stats"].fields])
+PAGE_SCHEMA = T.StructType([
+    T.StructField("doc_id", T.LongType()), T.StructField("page_no", T.IntegerType()),
+    T.StructField("market", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("ok", T.BooleanType())])
+ROW_SCHEMA = T.StructType([
+    T.StructField("doc_id", T.LongType()), T.StructField("page_no", T.IntegerType()),
+    T.StructField("from_table", T.BooleanType()), T.StructField("line_no", T.IntegerType()),
+    T.StructField("property_type", T.StringType()), T.StructField("district", T.StringType()),
+    *[T.StructField(m, T.DoubleType()) for m in HOUSING_MEASURES]])
 
 
-def extract_new_documents(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
-                          max_files_per_batch: int = 1) -> None:
-    """Process every landed document not processed before."""
+def extract_new_pages(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
+                      max_files_per_batch: int = 1) -> None:
+    """Process every landed page not processed before."""
     stream = (spark.readStream.schema(SCHEMAS["stats_pages"])
               .option("maxFilesPerTrigger", max_files_per_batch)
               .option("recursiveFileLookup", "true").parquet(landing_dir))
-    processed_dir, extracted_dir = f"{state_dir}/processed", f"{state_dir}/extracted"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = read_batches(spark, processed_dir, PROCESSED_SCHEMA).where(F.col("batch_id") < batch_id)
-        pages = batch.join(done.select("doc_id"), "doc_id", "left_anti").cache()
+        done = read_batches(spark, f"{state_dir}/pages", PAGE_SCHEMA).where(F.col("batch_id") < batch_id)
+        fresh = (batch.join(done.select("doc_id", "page_no"), ["doc_id", "page_no"], "left_anti")
+                 .dropDuplicates(["doc_id", "page_no"]).persist())
         try:
-            write_batch(document_validation(pages).select("doc_id", "valid"), processed_dir, batch_id)
-            rows = build_extracted_stats(pages).select(*HOUSING_COLUMNS, "loaded_at")
-            write_batch(rows, extracted_dir, batch_id)
+            # Rows first: a page counts as processed once its rows are written.
+            write_batch(page_rows(fresh), f"{state_dir}/rows", batch_id)
+            write_batch(page_sources(fresh), f"{state_dir}/pages", batch_id)
         finally:
-            pages.unpersist()
+            fresh.unpersist()
 
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
 
 
 def processed_documents(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_batches(spark, f"{state_dir}/processed", PROCESSED_SCHEMA)
+    """Every document seen so far, once, and whether it is usable."""
+    return read_batches(spark, f"{state_dir}/pages", PAGE_SCHEMA).groupBy("doc_id").agg(F.bool_and("ok").alias("valid"))
 
 
 def merged_housing(spark: SparkSession, history: DataFrame, state_dir: str) -> DataFrame:
-    """Landed history merged with every row extracted so far."""
-    extracted = read_batches(spark, f"{state_dir}/extracted", EXTRACTED_SCHEMA).drop("batch_id")
-    return build_history_merge(history, extracted)
+    """Landed history merged with the rows of every page processed so far."""
+    rows = read_batches(spark, f"{state_dir}/rows", ROW_SCHEMA).drop("batch_id")
+    sources = read_batches(spark, f"{state_dir}/pages", PAGE_SCHEMA).drop("batch_id")
+    return build_history_merge(history, reduce_page_rows(rows, sources))

@@ -1,16 +1,16 @@
-"""Pressure scores of each new trading day as indicator rows arrive.
-
-Indicator rows (market, date, six measures) land in date order. Each
-micro-batch appends its rows to the accumulated panel, recomputes the rolling
-features of its markets from the earliest new date onward (earlier dates keep
-their scores: their windows only look back), scores them with the saved
-per-market daily models and writes them as the batch's changes. The score
-table keeps, per (market, date), the row of the latest batch.
+"""Pressure scores of trading days as indicator rows arrive.
+
+Indicator rows (market, date, six measures) land roughly in date order; the
+measures of one day may come in different files. A measure that arrives fills
+or replaces that measure only. Features look back at most 90 rows, so a new or
+changed day can change its own score and those of the next 89 rows. Only these
+are scored again, from the rows that their windows need. The score table keeps,
+per (market, date), the row of the latest batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,8 @@ from hearthstat.plans.indicators import MEASURES
 from hearthstat.plans.models import score_with_models
 from hearthstat.streaming.common import latest_per_key, read_batches, run_available, write_batch
 
+LOOK_BACK = 90  # rows in the longest feature window
+
 PANEL_SCHEMA = T.StructType([T.StructField("market", T.StringType()), T.StructField("date", T.DateType()),
                              *[T.StructField(m, T.DoubleType()) for m in MEASURES]])
 SCORE_SCHEMA = T.StructType([T.StructField("market", T.StringType()), T.StructField("date", T.DateType()),
@@ -34,20 +36,26 @@ def score_arriving_days(spark: SparkSession, landing_dir: str, models: DataFrame
               .option("recursiveFileLookup", "true").parquet(landing_dir))
     panel_dir, scores_dir = f"{state_dir}/panel", f"{state_dir}/scores"
 
+    def panel_until(batch_id: int) -> DataFrame:
+        landed = read_batches(spark, panel_dir, PANEL_SCHEMA).where(F.col("batch_id") <= batch_id)
+        return landed.groupBy("market", "date").agg(*[
+            F.max_by(m, F.when(F.col(m).isNotNull(), F.col("batch_id"))).alias(m) for m in MEASURES])
+
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, panel_dir, batch_id)
-        history = read_batches(spark, panel_dir, PANEL_SCHEMA).where(F.col("batch_id") <= batch_id)
-        panel = latest_per_key(history, ["market", "date"])
-        start = batch.groupBy("market").agg(F.min("date").alias("_from"))
-        affected = panel.join(start, "market")
-        feats = build_daily_indicator_features(affected.drop("_from"))
-        fresh = complete_rows(feats.join(start, "market").where(F.col("date") >= F.col("_from")),
-                              DAILY_FEATURES, None)
-        scored = score_with_models(fresh.select("market", "date", *DAILY_FEATURES), models, DAILY_FEATURES,
-                                   ["market", "date"], "housing_pressure_score")
-        oil = panel.select("market", "date", "oil_price_usd")
-        out = scored.join(oil, ["market", "date"], "left").select(*[f.name for f in SCORE_SCHEMA.fields])
-        write_batch(out, scores_dir, batch_id)
+        panel = panel_until(batch_id)
+        markets = batch.select("market").distinct()
+        changed = panel.subtract(panel_until(batch_id - 1)).select("market", "date", F.lit(1).alias("_changed"))
+        by_day = Window.partitionBy("market").orderBy("date")
+        marked = (panel.join(markets, "market", "left_semi").join(changed, ["market", "date"], "left")
+                  .withColumn("_again", F.max("_changed").over(by_day.rowsBetween(1 - LOOK_BACK, 0)))
+                  .withColumn("_needed", F.max("_again").over(by_day.rowsBetween(0, LOOK_BACK - 1)))
+                  .where("_needed = 1"))
+        again = marked.where("_again = 1").select("market", "date", "oil_price_usd")
+        fresh = complete_rows(build_daily_indicator_features(marked).join(again, ["market", "date"]), DAILY_FEATURES, None)
+        out = score_with_models(fresh.select("market", "date", "oil_price_usd", *DAILY_FEATURES), models, DAILY_FEATURES,
+                                ["market", "date", "oil_price_usd"], "housing_pressure_score")
+        write_batch(out.select(*[f.name for f in SCORE_SCHEMA.fields]), scores_dir, batch_id)
 
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
 
