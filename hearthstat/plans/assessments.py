@@ -11,7 +11,7 @@ row per market and year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthstat.functions.dates import year_start
@@ -101,6 +101,57 @@ def build_community_growth(community: DataFrame) -> DataFrame:
                             pct_change(F.col("avg_value"), prev).alias("yoy_pct"))
 
 
+def build_matched_growth(parcels: DataFrame) -> DataFrame:
+    """Yearly growth of residential values over parcels that qualify in both years, in the same market.
+
+    The exact median needs no market's parcels in one task: growth is counted in
+    narrow bins, and only values of the bins around the middle are ranked.
+    """
+    latest = parcels.groupBy("parcel_id", "roll_year").agg(F.max_by(
+        F.struct("market", "assessment_class", F.col("re_assessed_value").alias("value")), F.col("loaded_at")).alias("r"))
+    kept = latest.select("parcel_id", "roll_year", "r.*").where(
+        (F.col("assessment_class") == RESIDENTIAL_CLASS) & (F.col("value") > MIN_ASSESSED_VALUE))
+    by_parcel = Window.partitionBy("parcel_id", "market").orderBy("roll_year")
+    pairs = (kept.select("market", "roll_year", "value", F.lag("value").over(by_parcel).alias("before"),
+                         F.lag("roll_year").over(by_parcel).alias("_year")).where(F.col("_year") == F.col("roll_year") - 1)
+             .withColumn("growth", pct_change(F.col("value"), F.col("before"))).withColumn("bin", F.floor(F.col("growth") * 10)))
+
+    key = ["market", "roll_year"]
+    totals = pairs.groupBy(*key).agg(F.count("*").alias("matched_parcels"), (100 * (F.sum("value") / F.sum("before") - 1))
+                                     .alias("total_growth_pct"))
+    low, high = F.floor((F.col("matched_parcels") + 1) / 2), F.floor(F.col("matched_parcels") / 2) + 1
+
+    def middle(counts: DataFrame, by: str, start: Column) -> DataFrame:
+        """Counted groups in order of ``by`` that hold a middle rank, ``first`` being the rank before each."""
+        earlier = F.sum("n").over(Window.partitionBy(*key).orderBy(by).rowsBetween(Window.unboundedPreceding, -1))
+        return (counts.withColumn("first", start + F.coalesce(earlier, F.lit(0)))
+                .where((F.col("first") < high) & (F.col("first") + F.col("n") >= low)))
+
+    bins = middle(pairs.groupBy(*key, "bin").agg(F.count("*").alias("n")).join(totals, key), "bin", F.lit(0))
+    start = bins.groupBy(*key).agg(F.min("first").alias("start"))
+    values = (pairs.join(bins.select(*key, "bin"), [*key, "bin"], "left_semi").groupBy(*key, "growth").agg(F.count("*").alias("n"))
+              .join(totals, key).join(start, key))
+    median = middle(values, "growth", F.col("start")).groupBy(*key).agg(
+        ((F.min("growth") + F.max("growth")) / 2).alias("median_growth_pct"))
+    return totals.join(median, key).select(*key, "matched_parcels", "total_growth_pct", "median_growth_pct")
+
+
+def build_starts_growth(starts: DataFrame, panel: DataFrame) -> DataFrame:
+    """Yearly housing starts of metropolitan areas, their change over months present in both years, and assessed growth."""
+    area = ", census metropolitan area"
+    monthly = (starts.where(F.col("geo").endswith(area) & F.col("unit_type").contains("Total") & F.col("value").isNotNull())
+               .groupBy(F.regexp_replace("geo", area + "$", "").alias("market"), "ref_date").agg(F.max("value").alias("value"))
+               .select("market", F.substring("ref_date", 1, 4).cast("int").alias("year"), F.substring("ref_date", 6, 2).alias("month"), "value"))
+    earlier = monthly.select("market", (F.col("year") + 1).alias("year"), "month", F.col("value").alias("before"))
+    both = F.when(F.col("before").isNotNull(), F.col("value"))
+    yearly = monthly.join(earlier, ["market", "year", "month"], "left").groupBy("market", "year").agg(
+        F.sum("value").alias("housing_starts"), F.count("*").alias("months"),
+        pct_change(F.sum(both), F.sum("before")).alias("starts_yoy_pct"))
+    growth = panel.select("market", F.col("roll_year").alias("year"), F.col("price_yoy_pct").alias("assessed_yoy_pct"))
+    return yearly.join(growth, ["market", "year"], "left").select(
+        "market", "year", "housing_starts", "months", "starts_yoy_pct", "assessed_yoy_pct")
+
+
 def build_approx_quantiles(parcels: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of qualifying values, exact counts.
 
@@ -154,6 +205,16 @@ def change_from_base_year(spark: SparkSession, data_dir: str, base_year: int = 2
     return build_change_from_base(assessment_yearly_summary(spark, data_dir), base_year)
 
 
+def matched_parcel_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of assessed values that new and vanished parcels don't distort."""
+    return build_matched_growth(_parcels(spark, data_dir))
+
+
+def housing_starts_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of housing starts beside the same year's assessed growth."""
+    return build_starts_growth(Landed(spark, data_dir).table("housing_starts"), annual_panel(spark, data_dir))
+
+
 def yoy_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_yoy_extremes(annual_panel(spark, data_dir))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,16 @@ class Landed:
     def market_series(self) -> DataFrame:
         return self.table("market_series")
 
+    def version(self, *names: str) -> str:
+        """Label of the present files of the named tables: it changes when any of them does."""
+        sc = self.spark.sparkContext
+        found = []
+        for name in sorted(names):
+            path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.data_dir}/{name}.parquet")
+            fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+            found += sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path))
+        return hashlib.sha256(repr(found).encode()).hexdigest()[:20]
+
     def latest_fetch(self, *names: str) -> object:
         """The latest fetched_at across the named tables: the moment of the last ingestion.
 

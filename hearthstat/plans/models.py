@@ -11,12 +11,15 @@ market, so a model is shipped only to the task that scores its market.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthstat.functions.numeric import apply_growth
+from hearthstat.functions.dates import wall_time
+from hearthstat.functions.numeric import apply_growth, negative_part, positive_part, score_band
 from hearthstat.operators import boosting
 from hearthstat.operators.boosting import BoosterParams
 from hearthstat.operators.folds import expanding_folds, month_aligned_folds
@@ -24,7 +27,7 @@ from hearthstat.plans import assessments, features, housing, indicators
 from hearthstat.plans.features import (DAILY_FEATURES, DAILY_TARGET, MONTHLY_FEATURES, MONTHLY_TARGET,
                                        complete_rows)
 from hearthstat.plans.landed import Landed
-from hearthstat.session import materialize, save_and_reload, ship_package, shared_dir, table_path
+from hearthstat.session import materialize, read_saved, save_and_reload, saved_or_built, ship_package, table_path
 
 ANNUAL_FEATURES = [
     "oil_price_avg", "oil_price_dec", "overnight_rate_avg", "overnight_rate_dec", "bond_yield_avg",
@@ -65,26 +68,27 @@ def _time_col(rows: DataFrame) -> str:
 def leave_one_out(rows: DataFrame, feats: list[str], target: str, params: BoosterParams) -> DataFrame:
     """Held-out prediction of every row from a model fitted on the market's other rows.
 
-    The n fits of a market run in one task over its n rows (years), so no
-    training set is ever materialised as rows.
+    Each market's years are repeated once per held-out year (a few hundred rows),
+    so every fit is a task of its own. A market with one row has no prediction.
     """
 
-    def loo(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("roll_year").reset_index(drop=True)
-        X = pdf[feats].to_numpy(np.float64)
-        y = pdf[target].to_numpy(np.float64)
-        preds = np.full(len(pdf), np.nan)
-        for i in range(len(pdf)):
-            keep = np.arange(len(pdf)) != i
-            if keep.sum() == 0:
-                continue
-            preds[i] = boosting.predict(boosting.fit(X[keep], y[keep], params), X[i:i + 1])[0]
-        return pd.DataFrame({"market": pdf["market"], "roll_year": pdf["roll_year"].astype("int32"),
-                             target: y, "held_out_pred": preds})
+    def fit_without(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("roll_year")
+        held = pdf["roll_year"] == pdf["held"]
+        train, test = pdf[~held], pdf[held]
+        pred = np.full(len(test), np.nan)
+        if len(train):
+            m = boosting.fit(train[feats].to_numpy(np.float64), train[target].to_numpy(np.float64), params)
+            pred = boosting.predict(m, test[feats].to_numpy(np.float64))
+        return pd.DataFrame({"market": test["market"], "roll_year": test["roll_year"].astype("int32"),
+                             target: test[target], "held_out_pred": pred})
 
     ship_package(rows.sparkSession)
+    own = rows.select("market", "roll_year", *feats, target)
+    repeated = own.join(own.select("market", F.col("roll_year").alias("held")), "market")
     schema = f"market STRING, roll_year INT, {target} DOUBLE, held_out_pred DOUBLE"
-    return rows.select("market", "roll_year", *feats, target).groupBy("market").applyInPandas(loo, schema)
+    fitted = repeated.groupBy("market", "held").applyInPandas(fit_without, schema)
+    return fitted.withColumn("held_out_pred", F.nanvl("held_out_pred", F.lit(None).cast("double")))
 
 
 def fold_predictions(rows: DataFrame, folds: DataFrame, feats: list[str], target: str,
@@ -126,16 +130,16 @@ def score_with_models(rows: DataFrame, models: DataFrame, feats: list[str], keep
             .applyInPandas(score, schema))
 
 
-def held_out_metrics(preds: DataFrame, model: str, target: str) -> DataFrame:
-    """Mean absolute error and R^2 of held-out predictions per market."""
-    err = F.col("held_out_pred") - F.col(target)
-    agg = preds.groupBy("market").agg(
-        F.count("*").alias("n"), F.avg(F.abs(err)).alias("mae"),
-        F.sum(err * err).alias("_sse"), F.sum(F.col(target)).alias("_sy"),
-        F.sum(F.col(target) * F.col(target)).alias("_syy"))
-    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("n")
-    return agg.select(F.lit(model).alias("model"), "market", "n", "mae",
-                      F.when(sst > 0, 1 - F.col("_sse") / sst).alias("r2"))
+def held_out_metrics(rows: DataFrame, preds: DataFrame, model: str, target: str, cv_method: str) -> DataFrame:
+    """Held-out error per market with complete ``rows``; markets without predictions keep NULL figures."""
+    error = F.col("held_out_pred") - F.col(target)
+    deviations = F.var_pop(F.when(error.isNotNull(), F.col(target))) * F.count(error)
+    scored = preds.groupBy("market").agg(
+        F.avg(F.abs(error)).alias("mae"), F.when(deviations > 0, 1 - F.sum(error * error) / deviations).alias("r2"))
+    fitted_at = wall_time(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return (rows.groupBy("market").agg(F.count("*").alias("n_samples")).join(scored, "market", "left")
+            .select(F.lit(model).alias("model"), "market", "mae", "r2", "n_samples", F.lit(cv_method).alias("cv_method"),
+                    fitted_at.alias("updated")))
 
 
 def residual_sd(preds: DataFrame, target: str) -> DataFrame:
@@ -143,15 +147,40 @@ def residual_sd(preds: DataFrame, target: str) -> DataFrame:
     return preds.groupBy("market").agg(F.stddev_pop(F.col(target) - F.col("held_out_pred")).alias("resid_sd"))
 
 
-def save_models(spark: SparkSession, models: DataFrame, model: str) -> DataFrame:
-    """Overwrite the saved models of one kind and return them read back."""
-    return save_and_reload(spark, models, f"models/{model}")
+def save_fit(spark: SparkSession, rows: DataFrame, preds: DataFrame, model: str, feats: list[str], target: str,
+             params: BoosterParams, cv_method: str, place: str) -> tuple[DataFrame, DataFrame]:
+    """Save held-out predictions, full-data models and metrics of one model kind below ``place``.
+
+    Metrics are appended with the time of the fit; readers take each market's
+    latest entry, so a new fit replaces only the entries of its own model.
+    """
+    preds = save_and_reload(spark, preds, f"{place}/{model}-predictions")
+    fitted = save_and_reload(spark, fit_full_models(rows, model, feats, target, params), f"{place}/{model}-models")
+    held_out_metrics(rows, preds, model, target, cv_method).write.mode("append").parquet(table_path(spark, f"{place}/metrics"))
+    return preds, fitted
+
+
+def saved_metrics(spark: SparkSession, place: str) -> DataFrame:
+    """The latest saved metrics of every model and market below ``place``."""
+    saved = spark.read.parquet(table_path(spark, f"{place}/metrics"))
+    return (saved.groupBy("model", "market").agg(F.max_by(F.struct("mae", "r2", "n_samples", "cv_method", "updated"), F.col("updated"))
+                                                 .alias("m")).select("model", "market", "m.*"))
+
+
+# Tables that the models' inputs are built from.
+MODEL_INPUTS = ("parcel_assessments", "housing_stats", "stats_pages", "market_series", "ticker_closes", "rate_observations")
+
 
+def fits_of(spark: SparkSession, data_dir: str) -> str:
+    """Where the fits for the present content of the landed tables are saved."""
+    return f"models/inputs={Landed(spark, data_dir).version(*MODEL_INPUTS)}"
 
-def upsert_metrics(spark: SparkSession, metrics: DataFrame) -> None:
-    """Replace the metrics of the models present in ``metrics``; other models' entries stay."""
-    (metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("model").parquet(table_path(spark, "model_metrics")))
+
+def _saved_fit(spark: SparkSession, place: str, model: str) -> tuple[DataFrame, DataFrame] | None:
+    try:
+        return read_saved(spark, f"{place}/{model}-predictions"), read_saved(spark, f"{place}/{model}-models")
+    except FileNotFoundError:
+        return None
 
 
 # ---------------------------------------------------------------- annual
@@ -160,26 +189,23 @@ def annual_training_rows(panel: DataFrame) -> DataFrame:
     return complete_rows(panel, ANNUAL_FEATURES, ANNUAL_TARGET)
 
 
-def fit_annual(spark: SparkSession, panel: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Leave-one-out predictions and saved full-data models of the annual model; metrics are upserted."""
+def fit_annual(spark: SparkSession, panel: DataFrame, place: str = "models") -> tuple[DataFrame, DataFrame]:
+    """Leave-one-out predictions and full-data models of the annual model, saved with their metrics."""
     rows = annual_training_rows(panel)
-    preds = materialize(spark, leave_one_out(rows, ANNUAL_FEATURES, ANNUAL_TARGET, ANNUAL_PARAMS),
-                        "annual_loo_predictions")
-    models = save_models(spark, fit_full_models(rows, "annual", ANNUAL_FEATURES, ANNUAL_TARGET, ANNUAL_PARAMS),
-                         "annual")
-    upsert_metrics(spark, held_out_metrics(preds, "annual", ANNUAL_TARGET))
-    return preds, models
+    return save_fit(spark, rows, leave_one_out(rows, ANNUAL_FEATURES, ANNUAL_TARGET, ANNUAL_PARAMS), "annual",
+                    ANNUAL_FEATURES, ANNUAL_TARGET, ANNUAL_PARAMS, "LeaveOneOut", place)
 
 
-def annual_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(panel, held-out predictions, saved full-data models) of the annual growth model."""
-    panel = assessments.annual_panel_build(spark, data_dir)
-    return (panel, *fit_annual(spark, panel))
+def annual_models(spark: SparkSession, data_dir: str, refit: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(panel, held-out predictions, full-data models) of the annual model; fitted only if not saved, or to ``refit``."""
+    place = fits_of(spark, data_dir)
+    panel = saved_or_built(spark, f"{place}/annual-panel", lambda: assessments.annual_panel(spark, data_dir))
+    return (panel, *((not refit and _saved_fit(spark, place, "annual")) or fit_annual(spark, panel, place)))
 
 
 def annual_growth_model_loo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave-one-year-out predictions of next-year growth; saves full-data models and metrics."""
-    return annual_models(spark, data_dir)[1]
+    return annual_models(spark, data_dir, refit=True)[1]
 
 
 def scenario_table(overrides: DataFrame, horizon: str) -> DataFrame:
@@ -203,11 +229,10 @@ def scenario_table(overrides: DataFrame, horizon: str) -> DataFrame:
 def apply_scenarios(base: DataFrame, scenarios: DataFrame, feats: list[str]) -> DataFrame:
     """One row per base row and scenario, with the scenario's feature values replaced.
 
-    Every base row meets every scenario of the horizon; the equi-join on the
-    horizon column expresses that product without a cross join, and AQE picks
-    a broadcast only once it has measured the scenario side.
+    Every base row (one per market) meets every scenario of the horizon, a fixed
+    table of a few rows.
     """
-    joined = base.withColumn("_h", F.lit(0)).join(scenarios.withColumn("_h", F.lit(0)), "_h")
+    joined = base.crossJoin(scenarios)
     cols = [c for c in base.columns if c not in feats]
     return joined.select(*cols, "scenario", *[F.coalesce(F.col("ov")[f], F.col(f)).alias(f) for f in feats])
 
@@ -231,15 +256,16 @@ def build_annual_forecast(panel: DataFrame, preds: DataFrame, models: DataFrame,
     base = (latest.join(oil_year, "market", "left")
             .withColumn("oil_price_avg", F.coalesce("_oil_avg", "oil_price_avg"))
             .withColumn("oil_price_dec", F.coalesce("_oil_last", "oil_price_dec"))
-            .select("market", "roll_year", *ANNUAL_FEATURES))
+            # The last value is kept apart from the features, which a scenario may override.
+            .select("market", "roll_year", F.col("avg_assessed_value").alias("last_value"), *ANNUAL_FEATURES))
     scen = apply_scenarios(base, scenario_table(overrides, "annual"), ANNUAL_FEATURES)
     scored = score_with_models(scen, models, ANNUAL_FEATURES,
-                               ["market", "scenario", "roll_year", "avg_assessed_value"], "pred_pct")
+                               ["market", "scenario", "roll_year", "last_value"], "pred_pct")
     sd = residual_sd(preds, ANNUAL_TARGET)
     out = scored.join(sd, "market", "left")
     return out.select(
         "market", "scenario", F.col("roll_year").cast("int").alias("base_roll_year"), "pred_pct",
-        apply_growth(F.col("avg_assessed_value"), F.col("pred_pct")).alias("pred_value"),
+        apply_growth(F.col("last_value"), F.col("pred_pct")).alias("pred_value"),
         (F.col("pred_pct") - CI_Z * F.col("resid_sd")).alias("ci_low_pct"),
         (F.col("pred_pct") + CI_Z * F.col("resid_sd")).alias("ci_high_pct"))
 
@@ -278,26 +304,29 @@ def daily_month_aligned_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_aligned_folds(rows, ["market"], "date")
 
 
-def fit_monthly(spark: SparkSession, feats: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fold predictions and saved full-data models of the monthly model; metrics are upserted."""
+def fit_monthly(spark: SparkSession, feats: DataFrame, place: str = "models") -> tuple[DataFrame, DataFrame]:
+    """Fold predictions and full-data models of the monthly model, saved with their metrics."""
     rows = complete_rows(feats, MONTHLY_FEATURES, MONTHLY_TARGET)
-    preds = materialize(spark, fold_predictions(rows, monthly_folds(feats), MONTHLY_FEATURES,
-                                                MONTHLY_TARGET, MONTHLY_PARAMS), "monthly_cv_predictions")
-    models = save_models(spark, fit_full_models(rows, "monthly", MONTHLY_FEATURES, MONTHLY_TARGET,
-                                                MONTHLY_PARAMS), "monthly")
-    upsert_metrics(spark, held_out_metrics(preds, "monthly", MONTHLY_TARGET))
-    return preds, models
+    preds = fold_predictions(rows, monthly_folds(feats), MONTHLY_FEATURES, MONTHLY_TARGET, MONTHLY_PARAMS)
+    return save_fit(spark, rows, preds, "monthly", MONTHLY_FEATURES, MONTHLY_TARGET, MONTHLY_PARAMS, "TimeSeriesSplit", place)
+
+
+def residential_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city-wide benchmark series with its indicators, saved once for the present tables."""
+    return saved_or_built(spark, f"{fits_of(spark, data_dir)}/residential-series",
+                          lambda: features.total_residential_series(housing.monthly_housing_panel(spark, data_dir)))
 
 
-def monthly_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(features, held-out fold predictions, saved full-data models) of the monthly model."""
-    feats = materialize(spark, features.monthly_feature_build(spark, data_dir), "monthly_features")
-    return (feats, *fit_monthly(spark, feats))
+def monthly_models(spark: SparkSession, data_dir: str, refit: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(series, held-out fold predictions, full-data models) of the monthly model; fitted only if not saved, or to ``refit``."""
+    place, series = fits_of(spark, data_dir), residential_series(spark, data_dir)
+    return (series, *((not refit and _saved_fit(spark, place, "monthly"))
+                      or fit_monthly(spark, features.build_monthly_features(series), place)))
 
 
 def monthly_growth_model_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanding-window held-out predictions of monthly benchmark change; saves models and metrics."""
-    return monthly_models(spark, data_dir)[1]
+    return monthly_models(spark, data_dir, refit=True)[1]
 
 
 def next_month_rows(series: DataFrame) -> DataFrame:
@@ -313,24 +342,24 @@ def next_month_rows(series: DataFrame) -> DataFrame:
 def build_monthly_forecast(series: DataFrame, preds: DataFrame, models: DataFrame,
                            overrides: DataFrame) -> DataFrame:
     """Next month's benchmark change and price per market and scenario, with interval."""
-    nxt = next_month_rows(series)
+    # The last price is kept apart from the features, which a scenario may override.
+    nxt = next_month_rows(series).withColumn("last_price", F.col("price_lag1"))
     scen = apply_scenarios(nxt, scenario_table(overrides, "monthly"), MONTHLY_FEATURES)
     scen = scen.withColumn("oil_momentum", F.col("oil_lag1") - F.col("oil_lag3"))
     scored = score_with_models(scen, models, MONTHLY_FEATURES,
-                               ["market", "scenario", "date", "price_lag1"], "pred_mom_pct")
+                               ["market", "scenario", "date", "last_price"], "pred_mom_pct")
     sd = residual_sd(preds, MONTHLY_TARGET)
     out = scored.join(sd, "market", "left")
     return out.select(
-        "market", "scenario", F.col("date").alias("month"), F.col("price_lag1").alias("last_price"),
-        "pred_mom_pct", apply_growth(F.col("price_lag1"), F.col("pred_mom_pct")).alias("pred_price"),
+        "market", "scenario", F.col("date").alias("month"), "last_price",
+        "pred_mom_pct", apply_growth(F.col("last_price"), F.col("pred_mom_pct")).alias("pred_price"),
         (F.col("pred_mom_pct") - CI_Z * F.col("resid_sd")).alias("ci_low_pct"),
         (F.col("pred_mom_pct") + CI_Z * F.col("resid_sd")).alias("ci_high_pct"))
 
 
 def monthly_next_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's benchmark change and price per market and scenario, with interval."""
-    _, preds, models = monthly_models(spark, data_dir)
-    series = features.total_residential_series(housing.monthly_housing_panel(spark, data_dir))
+    series, preds, models = monthly_models(spark, data_dir)
     return build_monthly_forecast(series, preds, models, Landed(spark, data_dir).table("scenario_overrides"))
 
 
@@ -348,28 +377,49 @@ class DailyModelRun:
         return build_pressure_scores(self.features, self.daily, self.models)
 
 
-def fit_daily(spark: SparkSession, daily: DataFrame, monthly_feats: DataFrame) -> DailyModelRun:
-    """Daily features, fold predictions and saved full-data daily models; metrics are upserted."""
+def fit_daily(spark: SparkSession, daily: DataFrame, monthly_feats: DataFrame, place: str = "models") -> DailyModelRun:
+    """Daily features, fold predictions and full-data daily models, saved with their metrics."""
     feats = materialize(spark, features.build_daily_features(daily, monthly_feats), "daily_features")
+    return DailyModelRun(daily, monthly_feats, feats, *_fit_daily(spark, feats, place))
+
+
+def _fit_daily(spark: SparkSession, feats: DataFrame, place: str) -> tuple[DataFrame, DataFrame]:
     rows = complete_rows(feats, DAILY_FEATURES, DAILY_TARGET)
-    preds = materialize(spark, fold_predictions(rows, daily_folds(feats), DAILY_FEATURES, DAILY_TARGET,
-                                                DAILY_PARAMS), "daily_cv_predictions")
-    models = save_models(spark, fit_full_models(rows, "daily", DAILY_FEATURES, DAILY_TARGET, DAILY_PARAMS),
-                         "daily")
-    upsert_metrics(spark, held_out_metrics(preds, "daily", DAILY_TARGET))
-    return DailyModelRun(daily, monthly_feats, feats, preds, models)
+    preds = fold_predictions(rows, daily_folds(feats), DAILY_FEATURES, DAILY_TARGET, DAILY_PARAMS)
+    return save_fit(spark, rows, preds, "daily", DAILY_FEATURES, DAILY_TARGET, DAILY_PARAMS, "TimeSeriesSplit", place)
 
 
-def daily_model_run(spark: SparkSession, data_dir: str) -> DailyModelRun:
-    """Build daily features, cross-validate, fit and save the per-market daily models."""
-    daily = materialize(spark, indicators.daily_panel(spark, data_dir), "daily_panel")
-    monthly_feats = materialize(spark, features.monthly_feature_build(spark, data_dir), "monthly_features")
-    return fit_daily(spark, daily, monthly_feats)
+def daily_model_run(spark: SparkSession, data_dir: str, refit: bool = False) -> DailyModelRun:
+    """Inputs, held-out predictions and models of the daily model; fitted only if not saved, or to ``refit``."""
+    place = fits_of(spark, data_dir)
+    daily = saved_or_built(spark, f"{place}/daily-panel", lambda: indicators.daily_panel(spark, data_dir))
+    monthly_feats = features.build_monthly_features(residential_series(spark, data_dir))
+    feats = saved_or_built(spark, f"{place}/daily-features", lambda: features.build_daily_features(daily, monthly_feats))
+    fit = (not refit and _saved_fit(spark, place, "daily")) or _fit_daily(spark, feats, place)
+    return DailyModelRun(daily, monthly_feats, feats, *fit)
 
 
 def daily_pressure_model_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanding-window held-out predictions of next month's change from daily features."""
-    return daily_model_run(spark, data_dir).predictions
+    return daily_model_run(spark, data_dir, refit=True).predictions
+
+
+def build_signal_history(scores: DataFrame) -> DataFrame:
+    """Each score split at zero, with the day its signal last flipped and the oil price of that day."""
+    score = F.col("housing_pressure_score")
+    by_day = Window.partitionBy("market").orderBy("date")
+    rows = scores.withColumn("signal", score_band(score))
+    before = F.lag("signal").over(by_day)
+    flip = F.when(before.isNull() | (before != F.col("signal")), F.struct("date", "oil_price_usd"))
+    since = F.last("_flip", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.withColumn("_flip", flip).withColumn("_since", since).select(
+        "market", "date", score.alias("score"), positive_part(score).alias("score_above"), negative_part(score).alias("score_below"),
+        "signal", F.col("_since.date").alias("signal_since"), F.col("_since.oil_price_usd").alias("oil_at_flip"))
+
+
+def pressure_signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal of every scored day and since when it holds."""
+    return build_signal_history(daily_model_run(spark, data_dir).scores())
 
 
 def build_pressure_scores(daily_features: DataFrame, daily: DataFrame, models: DataFrame) -> DataFrame:
@@ -405,7 +455,8 @@ def feature_importance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_importance_ranking(annual.unionByName(monthly).unionByName(daily))
 
 
-def model_metrics(spark: SparkSession) -> DataFrame:
-    """The saved metrics of every model kind fitted so far."""
-    return spark.read.parquet(f"{shared_dir(spark)}/tables/model_metrics")
-
+def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of every market's models as saved after their latest fit; missing fits are made first."""
+    for fit in (annual_models, monthly_models, daily_model_run):
+        fit(spark, data_dir)
+    return saved_metrics(spark, fits_of(spark, data_dir))

@@ -137,8 +137,9 @@ class Refresh:
         report = reports.build_market_report(
             housing.build_latest_period(self.read("housing_history")),
             indicators.build_tail_means(closes, self.src.market_series), kpis,
-            self.read("annual_forecast"), self.read("monthly_forecast"), self.read("news_digest"),
-            self.src.latest_fetch("feed_payloads"))
+            self.read("annual_forecast"), self.read("monthly_forecast"),
+            news.build_market_matches(self.read("articles"), self.src.market_series),
+            reports.build_value_and_rates(self.read("annual_panel"), self.read("daily_indicators")), self.src.latest_fetch("feed_payloads"))
         saved = self.save(report, "market_reports")
         saved.select("report").write.mode("overwrite").text(table_path(self.spark, "market_reports_md"))
         return saved

@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthstat.functions.dates import month_start
+from hearthstat.functions.dates import month_start, wall_time
 from hearthstat.functions.numeric import apply_growth, oil_band, score_band
-from hearthstat.plans import housing, indicators, models, news
+from hearthstat.functions.text import split_header
+from hearthstat.plans import assessments, housing, indicators, models, news
 from hearthstat.operators.series import fill_month_gaps
 from hearthstat.plans.landed import Landed
 from hearthstat.session import save_and_reload, table_path
@@ -90,61 +91,89 @@ def _pct(c: Column) -> Column:
     return F.when(c.isNull(), F.lit("N/A")).otherwise(F.format_string("%+.2f%%", c))
 
 
-def build_market_report(latest: DataFrame, tails: DataFrame, kpis: DataFrame, annual: DataFrame,
-                        monthly: DataFrame, digest: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One markdown report per market: figures, oil, model outputs, scenarios and news."""
-    figures = latest.groupBy("market").agg(
-        F.max("date").alias("latest_month"),
-        F.sort_array(F.collect_list(F.struct(
-            F.col("property_type"),
-            F.format_string("| %s | %s | %s | %s |", F.col("property_type"), _money(F.col("benchmark_price")),
-                            _count(F.col("sales")), _count(F.col("inventory"))).alias("line")))).alias("_rows"))
-    figures = figures.select("market", "latest_month", F.array_join(F.transform("_rows", lambda r: r["line"]),
-                                                                    "\n").alias("fig_table"))
-    oil = tails.groupBy("market").agg(F.max_by(F.struct("latest_close", "mean_30", "mean_90", "latest_date"),
-                                               F.col("latest_date")).alias("o"))
-    ann = annual.groupBy("market").agg(F.sort_array(F.collect_list(F.struct(
-        "scenario", F.format_string("| %s | %s | %s | %s to %s |", F.col("scenario"), _pct(F.col("pred_pct")),
-                                    _money(F.col("pred_value")), _pct(F.col("ci_low_pct")),
-                                    _pct(F.col("ci_high_pct"))).alias("line")))).alias("_a"))
-    mon = monthly.groupBy("market").agg(F.sort_array(F.collect_list(F.struct(
-        "scenario", F.format_string("| %s | %s | %s | %s to %s |", F.col("scenario"), _pct(F.col("pred_mom_pct")),
-                                    _money(F.col("pred_price")), _pct(F.col("ci_low_pct")),
-                                    _pct(F.col("ci_high_pct"))).alias("line")))).alias("_m"))
-    first_word = F.split(F.col("source"), " ")[0]
-    news_by_market = (digest.withColumn("market", first_word)
-                      .groupBy("market").agg(F.array_join(F.sort_array(F.collect_list("markdown")), "\n")
-                                             .alias("news")))
-    base = kpis.select("market", "score_date", "score", "score_band", "oil_band", "last_benchmark",
-                       "next_benchmark")
-    parts = (figures.join(base, "market", "full").join(oil, "market", "left").join(ann, "market", "left")
-             .join(mon, "market", "left").join(news_by_market, "market", "left"))
-    lines = F.array(
-        F.format_string("# %s Housing Market Intelligence Report", F.col("market")),
-        F.concat(F.lit("**Date:** "), F.date_format(F.lit(as_of).cast("timestamp"), "yyyy-MM-dd")),
-        F.lit(""), F.lit("## Current Market State"),
-        F.concat(F.lit("Latest month: "), F.coalesce(F.date_format("latest_month", "MMMM yyyy"), F.lit("N/A"))),
-        F.lit(""), F.lit("| Property Type | Benchmark Price | Sales | Inventory |"), F.lit("|---|---|---|---|"),
-        F.coalesce(F.col("fig_table"), F.lit("")),
-        F.lit(""), F.lit("## Crude Oil"),
-        F.concat(F.lit("- Latest close: "), _money(F.col("o.latest_close"))),
-        F.concat(F.lit("- 30-row average: "), _money(F.col("o.mean_30"))),
-        F.concat(F.lit("- 90-row average: "), _money(F.col("o.mean_90"))),
-        F.concat(F.lit("- Oil signal: "), F.coalesce(F.col("oil_band"), F.lit("N/A"))),
-        F.lit(""), F.lit("## Daily Pressure Score"),
-        F.concat(F.lit("- Score ("), F.coalesce(F.col("score_date").cast("string"), F.lit("N/A")), F.lit("): "),
-                 _pct(F.col("score")), F.lit(" ("), F.coalesce(F.col("score_band"), F.lit("N/A")), F.lit(")")),
-        F.concat(F.lit("- Last benchmark: "), _money(F.col("last_benchmark")),
-                 F.lit("; implied next: "), _money(F.col("next_benchmark"))),
-        F.lit(""), F.lit("## Annual Scenarios"), F.lit("| Scenario | Growth | Value | Interval |"),
-        F.lit("|---|---|---|---|"),
-        F.coalesce(F.array_join(F.transform("_a", lambda r: r["line"]), "\n"), F.lit("N/A")),
-        F.lit(""), F.lit("## Next Month"), F.lit("| Scenario | Change | Price | Interval |"), F.lit("|---|---|---|---|"),
-        F.coalesce(F.array_join(F.transform("_m", lambda r: r["line"]), "\n"), F.lit("N/A")),
-        F.lit(""), F.lit("## News"),
-        F.coalesce(F.col("news"), F.lit("*No market news in the lookback window.*")),
-    )
-    return parts.select("market", F.array_join(lines, "\n").alias("report"))
+def build_value_and_rates(panel: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each market's latest assessed value and growth, and its latest and highest interest rates."""
+    assessed = panel.groupBy("market").agg(F.max_by(F.struct("roll_year", "avg_assessed_value", "price_yoy_pct"), F.col("roll_year"))
+                                           .alias("a")).select("market", "a.*")
+    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
+    dated = lambda c: F.when(F.col(c).isNotNull(), F.struct("date", F.col(c).alias("value")))
+    present = lambda c, order: F.when(F.col(c).isNotNull(), order)
+    rates = daily.groupBy("market").agg(
+        F.max_by(dated("overnight_rate"), present("overnight_rate", F.col("date"))).alias("rate"),
+        F.max_by(dated("overnight_rate"), present("overnight_rate", F.struct("overnight_rate", -day))).alias("peak"),
+        F.max_by(dated("ca_5yr_bond_yield"), present("ca_5yr_bond_yield", F.col("date"))).alias("bond"))
+    return assessed.join(rates, "market", "full").select(
+        "market", "roll_year", "avg_assessed_value", "price_yoy_pct", F.col("rate.value").alias("overnight_rate"),
+        F.col("rate.date").alias("rate_date"), F.col("peak.value").alias("peak_rate"), F.col("peak.date").alias("peak_date"),
+        F.col("bond.value").alias("bond_yield"), F.col("bond.date").alias("bond_date"))
+
+
+def _table(rows: DataFrame, name: str, order: Column, *cells: Column) -> DataFrame:
+    """A market's rows as lines of a markdown table: (market, ``name``)."""
+    line = F.concat(F.lit("| "), F.concat_ws(" | ", *cells), F.lit(" |"))
+    lines = F.sort_array(F.collect_list(F.struct(order.alias("o"), line.alias("line"))))
+    return rows.groupBy("market").agg(F.array_join(F.transform(lines, lambda x: x["line"]), "\n").alias(name))
+
+
+def _headlines(matches: DataFrame) -> Column:
+    """Aggregate: matched articles as a list, newest first."""
+    line = F.concat(F.lit("- "), F.date_format("date", "d MMM yyyy"), F.lit(": ["), F.col("title"), F.lit("]("), F.col("url"),
+                    F.lit("), "), F.col("source"))
+    lines = F.sort_array(F.collect_list(F.struct((-F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))).alias("o"),
+                                                 F.col("title").alias("t"), line.alias("line"))))
+    return F.array_join(F.transform(lines, lambda x: x["line"]), "\n")
+
+
+def build_market_report(latest: DataFrame, tails: DataFrame, kpis: DataFrame, annual: DataFrame, monthly: DataFrame,
+                        matches: DataFrame, values: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """One markdown report per market: outlook first, then the figures behind it, then its own and the general news."""
+    figures = _table(latest, "figures", F.col("property_type"), F.col("property_type"), _money(F.col("benchmark_price")),
+                     _pct(F.col("benchmark_yoy_pct")), _count(F.col("sales")), _count(F.col("inventory")))
+    months = latest.groupBy("market").agg(F.max("date").alias("month"))
+    span = F.concat(_pct(F.col("ci_low_pct")), F.lit(" to "), _pct(F.col("ci_high_pct")))
+    yearly = _table(annual, "yearly", F.col("scenario"), F.col("scenario"), _pct(F.col("pred_pct")), span, _money(F.col("pred_value")))
+    next_month = _table(monthly, "next_month", F.col("scenario"), F.col("scenario"), _pct(F.col("pred_mom_pct")), span,
+                        _money(F.col("pred_price")))
+    oil = tails.groupBy("market").agg(F.max_by(F.struct("latest_close", "mean_30", "mean_90"), F.col("latest_date")).alias("o"))
+    local = matches.where(F.col("market").isNotNull()).groupBy("market").agg(_headlines(matches).alias("local"))
+    general = matches.where(F.col("market").isNull()).agg(_headlines(matches).alias("general"))  # one row
+    parts = values
+    for part in (kpis, months, figures, yearly, next_month, oil):
+        parts = parts.join(part, "market", "full")
+    parts = parts.join(local, "market", "left").crossJoin(general)
+
+    def day(c: str) -> Column:
+        return F.coalesce(F.date_format(c, "d MMM yyyy"), F.lit("N/A"))
+
+    def section(title: str, *lines: Column) -> Column:
+        return F.concat_ws("\n", F.lit(f"## {title}"), F.lit(""), *lines, F.lit(""))
+
+    missing = F.lit("None.")
+    text = F.concat_ws(
+        "\n", F.concat(F.lit("# "), F.col("market"), F.lit(": home prices and what moves them")), F.lit(""),
+        F.concat(F.lit("Written from data fetched up to "), F.date_format(wall_time(as_of), "d MMM yyyy"), F.lit(".")), F.lit(""),
+        section("Outlook",
+                F.concat(F.lit("The pressure score of "), day("score_date"), F.lit(" is "), _pct(F.col("score")), F.lit(" ("),
+                         F.coalesce("score_band", F.lit("N/A")), F.lit("), which takes the benchmark from "),
+                         _money(F.col("last_benchmark")), F.lit(" to "), _money(F.col("next_benchmark")), F.lit(".")),
+                F.lit(""), F.lit("| Next month | Change | Likely range | Benchmark |\n|---|---|---|---|"), F.coalesce("next_month", missing),
+                F.lit(""), F.lit("| Next roll year | Growth | Likely range | Assessed value |\n|---|---|---|---|"), F.coalesce("yearly", missing)),
+        section("Prices by type",
+                F.concat(F.lit("City-wide figures of "), F.coalesce(F.date_format("month", "MMMM yyyy"), F.lit("N/A")), F.lit(".")), F.lit(""),
+                F.lit("| Homes | Benchmark | In a year | Sold | For sale |\n|---|---|---|---|---|"), F.coalesce("figures", missing)),
+        section("Assessed values",
+                F.concat(F.lit("Mean of roll year "), F.coalesce(F.col("roll_year").cast("string"), F.lit("N/A")), F.lit(": "),
+                         _money(F.col("avg_assessed_value")), F.lit(", "), _pct(F.col("price_yoy_pct")), F.lit(" on the year before."))),
+        section("Oil and interest",
+                F.concat(F.lit("Crude closed at "), _money(F.col("o.latest_close")), F.lit("; its last 30 closes average "),
+                         _money(F.col("o.mean_30")), F.lit(", its last 90 "), _money(F.col("o.mean_90")), F.lit(". Effect on housing: "),
+                         F.coalesce("oil_band", F.lit("N/A")), F.lit(".")),
+                F.concat(F.lit("Overnight rate "), _pct(F.col("overnight_rate")), F.lit(" on "), day("rate_date"), F.lit(", at most "),
+                         _pct(F.col("peak_rate")), F.lit(" on "), day("peak_date"), F.lit("; five-year bonds yield "),
+                         _pct(F.col("bond_yield")), F.lit("."))),
+        section("News of this market", F.coalesce("local", missing)),
+        section("News for all markets", F.when(F.col("general") != "", F.col("general")).otherwise(missing)))
+    return parts.select("market", text.alias("report"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -168,15 +197,27 @@ def data_freshness(spark: SparkSession, data_dir: str, as_of: dt.date | None = N
                            src.table("stats_pages"), as_of)
 
 
+def report_value_and_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assessed value, growth and interest rates that each market's report quotes."""
+    return build_value_and_rates(assessments.annual_panel(spark, data_dir), indicators.daily_panel(spark, data_dir))
+
+
+def report_header_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading comment block and body of each rendered report."""
+    header, body = split_header(F.col("report_text"))
+    return Landed(spark, data_dir).table("market_reports").select("report_id", "market", header.alias("header"), body.alias("body"))
+
+
 def market_report_render(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one markdown report per market and return (market, report)."""
+    """Write one markdown report per market and return (market, report). Models saved for the same tables are not fitted again."""
     as_of = news.default_as_of(spark, data_dir)
     run = models.daily_model_run(spark, data_dir)
     kpis = build_dashboard_kpis(run.scores(), run.daily, run.monthly_features)
+    panel = models.annual_models(spark, data_dir)[0]
     report = build_market_report(
         housing.latest_period_rows(spark, data_dir), indicators.tail_means(spark, data_dir), kpis,
         models.annual_scenario_forecast(spark, data_dir), models.monthly_next_forecast(spark, data_dir),
-        news.build_digest(news.articles(spark, data_dir, as_of)), as_of)
+        news.market_news_match(spark, data_dir, as_of), build_value_and_rates(panel, run.daily), as_of)
     saved = save_and_reload(spark, report, "market_reports")
     saved.select("report").write.mode("overwrite").text(table_path(spark, "market_reports_md"))
     return saved

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,6 +108,14 @@ def read_saved(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/version={max(versions)}")
 
 
+def saved_or_built(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The newest saved version of table ``name``; built and saved first if there is none."""
+    try:
+        return read_saved(spark, name)
+    except FileNotFoundError:
+        return save_and_reload(spark, build(), name)
+
+
 def run_scoped_path(spark: SparkSession, name: str) -> str:
     """A fresh folder in the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/runs/{name.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
