@@ -64,7 +64,7 @@ def format_turns(conversations: DataFrame) -> DataFrame:
     A conversation's text is its ``formatted`` values in order of turn, role and
     text. The model learns from characters ``loss_start`` to ``loss_end`` of an
     assistant's turn; both are null for other roles. Null roles and texts count
-    as empty; repeated rows are repeated turns.
+    as empty; repeated rows are repeated turns and null turns come first.
     """
     def apply(batches):
         for batch in batches:
