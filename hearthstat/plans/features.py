@@ -14,6 +14,7 @@ from hearthstat.functions.dates import month_start, weekday_monday0
 from hearthstat.functions.numeric import pct_change
 from hearthstat.operators.series import lag_of, momentum, prior_mean, rolling_mean
 from hearthstat.plans import housing, indicators
+from hearthstat.session import materialize
 
 # Short names of the six indicators used in feature names.
 ALIASES = {
@@ -117,4 +118,7 @@ def monthly_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_daily_features(indicators.daily_panel(spark, data_dir), monthly_feature_build(spark, data_dir))
+    """Daily features and labels; the daily panel is built once, for both the days and the months."""
+    daily = materialize(spark, indicators.daily_panel(spark, data_dir), "daily_panel")
+    monthly = housing.build_monthly_housing_panel(housing.merged_history(spark, data_dir), indicators.build_monthly_panel(daily))
+    return build_daily_features(daily, build_monthly_features(total_residential_series(monthly)))

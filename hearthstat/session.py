@@ -63,8 +63,8 @@ def table_path(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a table as parquet; ``partition_by`` columns become folders."""
-    writer = df.write.mode(mode)
+    """Write a table as parquet; ``partition_by`` columns become folders, each written by one task."""
+    writer = (df.repartition(*partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

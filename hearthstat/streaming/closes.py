@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from hearthstat.operators.series import latest_by
 from hearthstat.sources.tables import SCHEMAS
-from hearthstat.streaming.common import latest_per_key, read_batches, run_available, write_batch
+from hearthstat.streaming.common import compact, latest_per_key, read_batches, run_available, write_batch
 
 CLOSE_SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("trade_date", T.DateType()),
                              T.StructField("close", T.DoubleType())])
@@ -35,6 +35,7 @@ def maintain_closes(spark: SparkSession, landing_dir: str, table_dir: str, check
         write_batch(batch.select("ticker", "trade_date", "close"), f"{table_dir}/changes", batch_id)
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    compact(spark, f"{table_dir}/changes", CLOSE_SCHEMA)
 
 
 def current_closes(spark: SparkSession, table_dir: str) -> DataFrame:

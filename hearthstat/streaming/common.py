@@ -19,15 +19,45 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
+def _compacted(spark: SparkSession, folder: str) -> tuple[str, int] | None:
+    """The newest compacted copy of a folder of batches and the last batch it holds."""
+    sc = spark.sparkContext
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{folder}-compacted/upto-*/_SUCCESS")
+    found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    last = max((int(f.getPath().getParent().getName().split("-")[1]) for f in found), default=None)
+    return None if last is None else (f"{folder}-compacted/upto-{last}", last)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All batches written so far (with their ``batch_id``), or an empty frame before the first."""
+    """All batches written so far (with their ``batch_id``), or an empty frame before the first.
+
+    Batches up to the last compaction are read from its few files, only later
+    ones from their own folders.
+    """
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
     try:
-        return spark.read.schema(full).parquet(folder)
+        rows = spark.read.schema(full).parquet(folder)
     except Exception as err:  # nothing written yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], full)
         raise
+    done = _compacted(spark, folder)
+    if done is None:
+        return rows
+    return spark.read.schema(full).parquet(done[0]).unionByName(rows.where(F.col("batch_id") > done[1]))
+
+
+def compact(spark: SparkSession, folder: str, schema: T.StructType, least: int = 20) -> None:
+    """Copy all batches into few files once ``least`` have been added since the last time.
+
+    Call it between runs: finished batches are never replayed, so the copy stays
+    true. Batch folders are left where they are.
+    """
+    rows = read_batches(spark, folder, schema)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    done = _compacted(spark, folder)
+    if last is not None and last - (done[1] if done else -1) >= least:
+        rows.repartition(F.col("batch_id") % 8).write.parquet(f"{folder}-compacted/upto-{last}")
 
 
 def latest_per_key(changes: DataFrame, key: list[str]) -> DataFrame:

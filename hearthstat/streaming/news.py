@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from hearthstat.plans.news import ARTICLE_COLUMNS, LOOKBACK_DAYS, cleaned_items, first_per_title
 from hearthstat.sources import feeds
 from hearthstat.sources.tables import SCHEMAS
-from hearthstat.streaming.common import read_batches, run_available, write_batch
+from hearthstat.streaming.common import compact, read_batches, run_available, write_batch
 
 ARTICLE_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("date", T.DateType()),
@@ -50,6 +50,7 @@ def ingest_news_stream(spark: SparkSession, landing_dir: str, rules: DataFrame,
         write_batch(fresh.select(*[f.name for f in ARTICLE_SCHEMA.fields]), articles_dir, batch_id)
 
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
+    compact(spark, articles_dir, ARTICLE_SCHEMA)
 
 
 def accepted_articles(spark: SparkSession, table_dir: str) -> DataFrame:

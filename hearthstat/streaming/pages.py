@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from hearthstat.plans.housing import build_history_merge, page_rows, page_sources, reduce_page_rows
 from hearthstat.sources.tables import HOUSING_MEASURES, SCHEMAS
-from hearthstat.streaming.common import read_batches, run_available, write_batch
+from hearthstat.streaming.common import compact, read_batches, run_available, write_batch
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("page_no", T.IntegerType()),
@@ -48,6 +48,8 @@ def extract_new_pages(spark: SparkSession, landing_dir: str, state_dir: str, che
             fresh.unpersist()
 
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
+    compact(spark, f"{state_dir}/rows", ROW_SCHEMA)
+    compact(spark, f"{state_dir}/pages", PAGE_SCHEMA)
 
 
 def processed_documents(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from hearthstat.plans.features import DAILY_FEATURES, build_daily_indicator_features, complete_rows
 from hearthstat.plans.indicators import MEASURES
 from hearthstat.plans.models import score_with_models
-from hearthstat.streaming.common import latest_per_key, read_batches, run_available, write_batch
+from hearthstat.streaming.common import compact, latest_per_key, read_batches, run_available, write_batch
 
 LOOK_BACK = 90  # rows in the longest feature window
 
@@ -58,6 +58,8 @@ def score_arriving_days(spark: SparkSession, landing_dir: str, models: DataFrame
         write_batch(out.select(*[f.name for f in SCORE_SCHEMA.fields]), scores_dir, batch_id)
 
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
+    compact(spark, panel_dir, PANEL_SCHEMA)
+    compact(spark, scores_dir, SCORE_SCHEMA)
 
 
 def current_scores(spark: SparkSession, state_dir: str) -> DataFrame:

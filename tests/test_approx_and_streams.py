@@ -18,7 +18,8 @@ from hearthstat.plans.housing import build_extracted_stats, build_history_merge
 from hearthstat.plans.models import MODEL_SCHEMA, build_pressure_scores, fit_full_models
 from hearthstat.sources.tables import SCHEMAS, read_table
 from hearthstat.sources.tickers import clean_closes
-from hearthstat.streaming.closes import current_closes, maintain_closes
+from hearthstat.streaming.closes import CLOSE_SCHEMA, current_closes, maintain_closes
+from hearthstat.streaming.common import compact, read_batches, write_batch
 from hearthstat.streaming.pages import extract_new_pages, merged_housing, processed_documents
 from hearthstat.streaming.scores import PANEL_SCHEMA, current_scores, score_arriving_days
 
@@ -57,6 +58,17 @@ def test_approx_quantiles_rank_error(spark, sf001):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
 
 
+def test_compacted_batches_read_the_same(spark):
+    folder = tempfile.mkdtemp(prefix="batches-") + "/rows"
+    schema = CLOSE_SCHEMA
+    rows = [[("T", dt.date(2020, 1, 1 + i), float(i))] for i in range(6)]
+    for i, part in enumerate(rows):
+        write_batch(spark.createDataFrame(part, schema), folder, i)
+        compact(spark, folder, schema, least=2)
+    assert len(os.listdir(f"{folder}-compacted")) == 3
+    assert sorted((r.close, r.batch_id) for r in read_batches(spark, folder, schema).collect()) == [(float(i), i) for i in range(6)]
+
+
 def test_close_stream_resumes_and_matches_batch(spark):
     base = tempfile.mkdtemp(prefix="closes-stream-")
     t = dt.datetime
