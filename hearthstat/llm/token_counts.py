@@ -52,7 +52,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     (texts.join(missing, chosen, "left_semi").select("digest", "text").mapInArrow(encode, "digest string, n_tokens long")
      .dropDuplicates(["digest"]).withColumn("tokenizer", F.lit(version))
      .write.mode("append").partitionBy("tokenizer").parquet(cache))
-    return sizes.join(known(), "digest").select("doc_id", "n_bytes", "n_tokens")
+    # Written first, so that both sides of the last join are plain shuffles and Spark can split a text with many copies.
+    return sizes.join(materialize(spark, known(), "known-counts"), "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None, cache: str | None = None,
