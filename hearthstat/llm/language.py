@@ -116,9 +116,13 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 10, rate: float =
     return model
 
 
-def fit(docs: DataFrame, sample: int = 3000) -> LanguageModel:
-    """Train on at most ``sample`` documents with a text and a ``lang``, those whose ids hash smallest."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+def fit(docs: DataFrame, sample: int = 3000, longest: int = 1 << 15) -> LanguageModel:
+    """Train on at most ``sample`` documents with a ``lang``, those whose ids hash smallest.
+
+    Only texts of up to ``longest`` bytes are learned from, which bounds what the
+    driver receives.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & (F.octet_length("text") <= longest))
     ids = documents.bounded_sample(labelled.select("doc_id"), sample)
     rows = (labelled.join(F.broadcast(ids), "doc_id").select("doc_id", "lang", "text")
             .orderBy(F.xxhash64("doc_id"), "lang", "text").limit(sample).collect())

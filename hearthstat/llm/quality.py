@@ -84,12 +84,16 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 4, alpha: float =
     return QualityModel(final[:-1].astype(np.float32), float(final[-1]) * 0.05)
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> QualityModel:
-    """Train on at most ``sample`` documents that ``labels`` (doc_id, quality) marks 0 or 1, smallest id hashes first."""
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 6000, longest: int = 1 << 15) -> QualityModel:
+    """Train on at most ``sample`` documents that ``labels`` (doc_id, quality) marks 0 or 1, smallest id hashes first.
+
+    Only texts of up to ``longest`` bytes are learned from, which bounds what the
+    driver receives.
+    """
     marked = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     ids = documents.bounded_sample(marked.select("doc_id"), sample)
     marked = ids.join(marked, "doc_id")
-    rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(marked), "doc_id")
+    rows = (docs.select("doc_id", "text").where(F.octet_length("text") <= longest).join(F.broadcast(marked), "doc_id")
             .orderBy(F.xxhash64("doc_id"), "text").limit(sample).collect())
     return train([r.text.encode() for r in rows], [r.quality for r in rows])
 
