@@ -15,14 +15,16 @@ from hearthstat.llm import contamination, documents, fingerprints, language, pac
 from hearthstat.session import materialize
 
 
-def _drop(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is not in ``ids``.
+def _drop(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of ``docs`` that are not in ``found`` (doc_id, mark); the mark tells texts under a repeated id apart.
 
-    The ids are written first: their size is then known, so Spark broadcasts a
+    The list is written first: its size is then known, so Spark broadcasts a
     short list and leaves the texts where they are, and shuffles both otherwise.
     """
-    dropped = materialize(docs.sparkSession, ids.select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    dropped = materialize(docs.sparkSession, found.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct(),
+                          "dropped")
+    same = docs["doc_id"].eqNullSafe(dropped["_id"]) & (documents.text_mark(docs["text"]) == dropped["_mark"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,12 +33,14 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; a repeated id stays once."""
-    found = fingerprints.near_duplicates(docs, shingle=3, bits=2)
-    kept = _drop(docs, found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    # Bringing the rows of an id together moves all texts, so it is done only for tables that repeat ids.
-    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    return kept if unique else kept.dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, the one with the smallest id; a row repeated whole stays once."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", documents.text_mark(F.col("text")).alias("mark"))
+    found = materialize(spark, fingerprints.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle=3, bits=2), "groups")
+    first = F.col("doc_id") == F.col("component_id")
+    kept = _drop(docs, found.where(~first).select("doc_id.*"))
+    # Bringing repeated rows together moves all texts, so it is done only for tables that have some.
+    unique = found.where(first).groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept if unique else kept.dropDuplicates(["doc_id", "text"])
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -112,10 +112,10 @@ def _counted(docs: DataFrame, bits, sizes: list[int]) -> DataFrame:
 def contamination(docs: DataFrame, items: DataFrame, size: int = 13, bits: int = 24) -> DataFrame:
     """How far each document consists of passages of ``items`` (item_id, text).
 
-    Returns one row per document: doc_id, n_words, n_hit (words inside any
-    occurrence of an item's window of ``size`` words, or of a whole shorter
-    item) and ``items`` (sorted ids, as text, of the items with a window in the
-    document). Null and empty texts have no words, and items without words have
+    Returns one row per document: doc_id, ``mark`` (its ``documents.text_mark``),
+    n_words, n_hit (words inside any occurrence of an item's window of ``size``
+    words, or of a whole shorter item) and ``items`` (sorted ids, as text, of the
+    items with a window in the document). Null and empty texts have no words, and items without words have
     no window. Rows repeated whole get the same result; an item without an id
     counts towards n_hit only.
     """
@@ -157,7 +157,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, bits: int =
     named = (found.select("_id", "_copy", "words").distinct().join(cut.select("words", "item_id").distinct(), "words")
              .groupBy("_id", "_copy").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
     return (each.select("doc_id", "_id", "_copy", "n_words").join(hit.join(named, ["_id", "_copy"]), ["_id", "_copy"], "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+            .select("doc_id", F.col("_copy").alias("mark"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 

@@ -10,16 +10,20 @@ def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def text_mark(text: Column) -> Column:
+    """23 bits of the text's hash, which tell apart rows that repeat an id with another text."""
+    return F.xxhash64(text).bitwiseAND(F.lit((1 << 23) - 1))
+
+
 def keyed(docs: DataFrame, *more: str) -> DataFrame:
     """``doc_id`` and ``text`` with a key (``_id``, ``_copy``) that no two different documents share.
 
-    ``_id`` is the doc_id (null: the largest long) and ``_copy`` 23 bits of the
-    text's hash, so rows that repeat an id with another text stay apart and
-    rows repeated whole count as one document.
+    ``_id`` is the doc_id (null: the largest long) and ``_copy`` the
+    ``text_mark``, so rows repeated whole count as one document.
     """
     return docs.select(
         "doc_id", "text", *more, F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("_id"),
-        F.coalesce(F.xxhash64("text").bitwiseAND(F.lit((1 << 23) - 1)), F.lit(0)).alias("_copy"))
+        text_mark(F.col("text")).alias("_copy"))
 
 
 def remainder(doc_id: Column, by: int) -> Column:

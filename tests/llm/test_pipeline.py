@@ -15,7 +15,9 @@ def test_stages(spark, tmp_path):
     rows = [[i, prose(lang), lang] for i, lang in enumerate(rnd.choices(["aa", "bb"], k=200))]
     item = prose("aa")
     rows += [[200, "12 34 !!", None], [201, None, None], [202, rows[3][1], None], [203, rows[3][1] + " ", "aa"],
-             [204, rows[5][1] + " " + item, "aa"], [205, rows[9][1].replace(" ", " ka.lo@mi.tu ", 1), "aa"], [7, rows[7][1], "aa"]]
+             [204, rows[5][1] + " " + item, "aa"], [205, rows[9][1].replace(" ", " ka.lo@mi.tu ", 1), "aa"], [7, rows[7][1], "aa"],
+             # An id given to three texts: its own, a copy of another document's and one from the benchmark.
+             [11, rows[5][1], "aa"], [11, rows[6][1] + " " + item, "aa"]]
     assert fingerprint(rows[9][1].encode(), 3) != fingerprint(rows[205][1].encode(), 3)
     docs = spark.createDataFrame([(*r, "s", len(r[1] or ""), "clash") for r in rows], COLUMNS)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
