@@ -11,8 +11,8 @@ def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFra
 
 
 def text_mark(text: Column) -> Column:
-    """23 bits of the text's hash, which tell apart rows that repeat an id with another text."""
-    return F.xxhash64(text).bitwiseAND(F.lit((1 << 23) - 1))
+    """64-bit hash of the text, which tells apart rows that repeat an id with another text."""
+    return F.xxhash64(text)
 
 
 def keyed(docs: DataFrame, *more: str) -> DataFrame:

@@ -28,7 +28,7 @@ from hearthstat.session import ship_package
 
 SHINGLE = 5
 CHUNK = 1 << 20  # windows settled together by a task before they are sent on
-_PLACE = 40  # a place is (copy bits << 40 | first word), so one long orders windows within an id
+_PLACE = 40  # a place is (number of the document in its chunk << 40 | first word), so one long orders a chunk's windows
 
 CODES = arrays.byte_codes(~arrays.WHITE)
 
@@ -50,28 +50,39 @@ def _chosen(words: np.ndarray, size: int) -> np.ndarray:
     return shingles[shingles == over]
 
 
-def _settle(key: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+def _settle(ids: tuple, copies: tuple, starts: tuple[np.ndarray, ...], keys: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     """First occurrences of a chunk's windows, to be grouped, and its later ones as settled runs of starts."""
-    order = np.lexsort((place, doc, key))
-    key, doc, place = key[order], doc[order], place[order]
+    doc, copy = np.array(ids, np.int64), np.array(copies, np.int64)
+    order = np.lexsort((copy, doc))
+    doc, copy = doc[order], copy[order]
+    new = np.ones(len(doc), bool)  # a row repeated whole is the same document
+    new[1:] = (doc[1:] != doc[:-1]) | (copy[1:] != copy[:-1])
+    number = np.empty(len(doc), np.int64)
+    number[order] = np.cumsum(new) - 1
+    doc, copy = doc[new], copy[new]
+
+    key, place = np.concatenate(keys), np.concatenate([s + (n << _PLACE) for s, n in zip(starts, number.tolist())])
+    order = np.lexsort((place, key))
+    key, place = key[order], place[order]
     new = np.ones(len(key), bool)  # a row repeated whole holds the same places again
-    new[1:] = (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]) | (place[1:] != place[:-1])
-    key, doc, place = key[new], doc[new], place[new]
+    new[1:] = (key[1:] != key[:-1]) | (place[1:] != place[:-1])
+    key, place = key[new], place[new]
     first = np.ones(len(key), bool)
     first[1:] = key[1:] != key[:-1]
-    again = ~first
-    order = np.lexsort((place[again], doc[again]))
-    d, p = doc[again][order], place[again][order]
-    begins = np.ones(len(d), bool)
-    begins[1:] = (d[1:] != d[:-1]) | (p[1:] != p[:-1] + 1)
+    again = np.sort(place[~first])
+    begins = np.ones(len(again), bool)
+    begins[1:] = again[1:] != again[:-1] + 1
     starts = np.flatnonzero(begins)
-    runs = np.diff(np.append(starts, len(d)))
+    runs = np.diff(np.append(starts, len(again)))
+    key, place = key[first], place[first]
+    order = np.argsort(place)  # rows of one document side by side compress well in the shuffle
+    place = np.concatenate([place[order], again[starts]])
+    at, start = place >> _PLACE, place & ((1 << _PLACE) - 1)
+    spread = arrays.mix((start ^ doc[at] ^ copy[at])[len(order):].view(np.uint64))
     return pa.record_batch([
-        np.concatenate([np.zeros(int(first.sum()), np.int32), runs.astype(np.int32)]),
-        np.concatenate([key[first].view(np.int64), arrays.mix(p[starts].view(np.uint64) ^ d[starts].view(np.uint64))
-                        .view(np.int64)]),
-        np.concatenate([doc[first], d[starts]]), np.concatenate([place[first], p[starts]]),
-    ], ["settled", "key", "_id", "place"])
+        np.concatenate([np.zeros(len(order), np.int32), runs.astype(np.int32)]),
+        np.concatenate([key[order], spread]).view(np.int64), doc[at], copy[at], start.astype(np.int32),
+    ], ["settled", "key", "_id", "_copy", "first"])
 
 
 def repeated_runs(docs: DataFrame, size: int = 20, bits: int = 27) -> DataFrame:
@@ -95,21 +106,18 @@ def repeated_runs(docs: DataFrame, size: int = 20, bits: int = 27) -> DataFrame:
                 words = arrays.word_hashes(data[at[i]:at[i + 1]], CODES)
                 starts = np.flatnonzero(sketch.passing(_smallest(words, size)[0], repeated.value))
                 if len(starts):
-                    held.append((arrays.shingle_hashes(words, size)[starts], np.full(len(starts), ids[i]),
-                                 starts + (copies[i] << _PLACE)))
+                    held.append((ids[i], copies[i], starts, arrays.shingle_hashes(words, size)[starts]))
                     count += len(starts)
                 if count >= CHUNK:
-                    yield _settle(*map(np.concatenate, zip(*held)))
+                    yield _settle(*zip(*held))
                     held, count = [], 0
         if held:
-            yield _settle(*map(np.concatenate, zip(*held)))
+            yield _settle(*zip(*held))
 
-    found = docs.select("_id", "_copy", "text").mapInArrow(windows, "settled int, key long, _id long, place long")
-    earlier_first = Window.partitionBy("key", "settled").orderBy("_id", "place")
+    found = docs.select("_id", "_copy", "text").mapInArrow(windows, "settled int, key long, _id long, _copy long, first int")
+    earlier_first = Window.partitionBy("key", "settled").orderBy("_id", "_copy", "first")
     later = found.withColumn("nth", F.rank().over(earlier_first)).where("settled > 0 or nth > 1")
-    return later.select("_id", F.shiftright("place", _PLACE).alias("_copy"),
-                        F.col("place").bitwiseAND(F.lit((1 << _PLACE) - 1)).cast("int").alias("first"),
-                        F.greatest("settled", F.lit(1)).alias("count"))
+    return later.select("_id", "_copy", "first", F.greatest("settled", F.lit(1)).alias("count"))
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 20, bits: int = 27) -> DataFrame:
