@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +30,17 @@ _RANK = 40  # a length and a rank share one long: length << 40 | rank
 Sequence = tuple[int, ...]
 
 
-def _exact(left: np.ndarray, gap: int, parts: int) -> list[Sequence]:
-    """Up to ``parts`` available lengths that sum to ``gap``, the most even ones first."""
-    if parts == 1:
-        return [(gap,)] if left[gap] else []
+def _exact(left: np.ndarray, gap: int, parts: int) -> Iterator[Sequence]:
+    """All choices of ``parts`` available lengths that sum to ``gap``, made as they are asked for; even pairs come first."""
     there = left[:gap + 1] > 0
-    if parts == 2:
-        return [(int(a), gap - int(a)) for a in np.flatnonzero(there & there[::-1]) if 2 * a >= gap]
-    sums = np.convolve(there, there)[:gap + 1] > 0
-    return [(int(a), *pair) for a in np.flatnonzero(there & sums[::-1])[:8]
-            for pair in _exact(left, gap - int(a), 2)[:8]]
+    if parts == 1:
+        yield from [(gap,)] if left[gap] else []
+    elif parts == 2:
+        yield from ((int(a), gap - int(a)) for a in np.flatnonzero(there & there[::-1]) if 2 * a >= gap)
+    else:
+        sums = np.convolve(there, there)[:gap + 1] > 0
+        for a in np.flatnonzero(there & sums[::-1]).tolist():
+            yield from ((a, *pair) for pair in _exact(left, gap - a, 2))
 
 
 def plan(counts: np.ndarray) -> list[tuple[Sequence, int]]:

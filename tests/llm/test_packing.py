@@ -26,6 +26,15 @@ def test_plan_uses_every_piece_once():
         assert sum(times for _, times in made) <= 1.03 * least
 
 
+def test_plan_tries_every_triple():
+    # Eight short pieces fill the longest one's sequence only with a middle piece taken twice, and each is there once.
+    middle = [200 + i for i in (0, 1, 3, 4, 9, 10, 12, 13)]
+    short = [428 - 2 * m for m in middle]
+    counts = np.zeros(4097, int)
+    counts[[4096 - 428, 100, 150, 178, 4096 - sum(middle + short), *middle, *short]] = 1
+    assert sum(times for _, times in packing.plan(counts)) == 2
+
+
 def test_pack(spark):
     rnd = random.Random(1)
     words = ["the", "réponse", "42", "abc", "\n", "neighbourhood"]
