@@ -5,13 +5,15 @@ softmax over that average gives the languages. Embeddings and softmax are
 trained together by stochastic gradient descent in numpy on a bounded sample of
 labelled documents. A part of the sample is set aside to calibrate the model: a
 temperature makes its probabilities honest, and the rejection threshold is the
-confidence that all but ``reject`` of correctly labelled texts reach.
+confidence that all but ``reject`` of correctly labelled texts reach. A model of
+a single language gives it to every text with a letter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +69,17 @@ class LanguageModel:
         return e / e.sum(axis=-1, keepdims=True)
 
 
+def _reached(sure: np.ndarray, reject: float) -> float:
+    """The probability that all but ``reject`` of texts like these reach.
+
+    A small sample doesn't show so rare a case, so the quantile of a normal
+    distribution of the log-odds is taken where it is lower than the sample's own.
+    """
+    odds = np.log(sure) - np.log(np.maximum(1 - sure, 1e-15))
+    low = min(float(np.quantile(odds, reject)), NormalDist(odds.mean(), odds.std() + 1e-9).inv_cdf(reject))
+    return float(1 / (1 + np.exp(-low)))
+
+
 def train(texts: list[bytes], labels: list[str], epochs: int = 10, rate: float = 5.0, reject: float = 0.001,
           seed: int = 11) -> LanguageModel:
     """Fit and calibrate a model on labelled UTF-8 texts; every fifth text is kept for calibration."""
@@ -104,15 +117,19 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 10, rate: float =
         scores = np.array([model.scores(np.frombuffer(texts[i], np.uint8)) for i in held])
         truth = np.array([rows[i][2] for i in held])
 
+        doubt = 1 / (len(truth) + 2)  # so many texts, even if all are right, cannot show more certainty than this leaves
+
         def loss(temperature):
             model.temperature = temperature
-            return -np.log(model.probabilities(scores)[np.arange(len(truth)), truth] + 1e-12).mean()
+            each = np.log(model.probabilities(scores) + 1e-12)
+            own = each[np.arange(len(truth)), truth]
+            others = (each.sum(axis=1) - own) / max(len(languages) - 1, 1)
+            return -((1 - doubt) * own + doubt * others).mean()
 
         model.temperature = min(np.geomspace(0.05, 20, 60), key=loss)
         sure = model.probabilities(scores)
         right = sure.argmax(axis=1) == truth
-        # Never above one half: a language more likely than all others together is accepted.
-        model.threshold = min(0.5, float(np.quantile(sure.max(axis=1)[right], reject)) if right.any() else 0.5)
+        model.threshold = _reached(sure.max(axis=1)[right], reject) if right.any() else 0.5
     return model
 
 

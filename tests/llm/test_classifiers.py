@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from hearthstat.llm import language, quality
 
 SYLLABLES = {"aa": "ka lo mi tu re".split(), "bb": "schn ücht ber ung eit".split(), "cc": "eau oui çon ère ois".split()}
@@ -30,6 +32,17 @@ def test_languages(spark):
     assert language.identify(docs.limit(0), language.fit(docs.limit(0))).count() == 0
 
 
+def test_third_language_is_rejected():
+    rnd = random.Random(3)
+    names = [rnd.choice(["aa", "bb"]) for _ in range(400)]
+    texts = [text_in(n, rnd, 80) for n in names]
+    model = language.train([t.encode() for t in texts], names)
+    accepted = lambda text: model.probabilities(model.scores(np.frombuffer(text.encode(), np.uint8))).max() >= model.threshold
+    assert all(map(accepted, texts))
+    assert sum(accepted(text_in(n, rnd, 80)) for n in names) >= 396
+    assert not any(accepted(text_in("cc", rnd, 80)) for _ in range(100))
+
+
 def test_quality(spark):
     rnd = random.Random(2)
     spoil = [lambda t: t.upper().replace(" ", "!! "), lambda t: t.replace(" ", "### "), lambda t: (t.split()[0] + " ") * 50]
