@@ -40,15 +40,27 @@ def _plain_byte_level(spec: dict) -> bool:
             and not any(a["single_word"] or a["lstrip"] or a["rstrip"] for a in spec["added_tokens"]))
 
 
+def _library(path: str, special: bool):
+    """Encoder of a ``.json`` file by ``tokenizers``."""
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(path)
+    model.no_truncation()
+    model.no_padding()
+    model.encode_special_tokens = not special
+    return lambda text: np.array(model.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 @lru_cache(maxsize=4)
-def encoder(path: str):
+def encoder(path: str, special: bool = True):
     """A function from a text to the array of its ids, without added begin or end tokens.
 
     Special strings inside a text are read as the file's library reads them by
-    default. Byte-level BPE files are run by ``tiktoken`` on the vocabulary of
-    the file itself: the ids are the same and come several times faster. Other
-    ``.json`` files are run by ``tokenizers``, ``.model`` files by
-    ``sentencepiece``.
+    default or, without ``special``, as plain text. Byte-level BPE files are run by
+    ``tiktoken`` on the vocabulary of the file itself: the ids are the same and
+    come several times faster. Runs of about a million blanks, which its split
+    pattern can't take, go to ``tokenizers``, as do other ``.json`` files.
+    ``.model`` files are run by ``sentencepiece``.
     """
     if path.endswith(".model"):
         import sentencepiece
@@ -57,16 +69,37 @@ def encoder(path: str):
         return lambda text: np.array(model.encode(text), np.uint32)
     spec = json.loads(Path(path).read_text(encoding="utf-8"))
     if not _plain_byte_level(spec):
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_file(path)
-        model.no_truncation()
-        model.no_padding()
-        return lambda text: np.array(model.encode(text, add_special_tokens=False).ids, np.uint32)
+        return _library(path, special)
     import tiktoken
 
-    special = {a["content"]: a["id"] for a in spec["added_tokens"]}
+    named = {a["content"]: a["id"] for a in spec["added_tokens"]}
+    byte_of = _byte_of_character()
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in named}
+    model = tiktoken.Encoding(path, pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=named)
+    allowed = "all" if special else set()
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return model.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
+        except ValueError:  # the split pattern ran out of stack
+            return slow()(text)
+
+    slow = lru_cache(maxsize=1)(lambda: _library(path, special))
+    return encode
+
+
+@lru_cache(maxsize=4)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes that each id stands for, of a byte-level ``.json`` or a ``.model`` file."""
+    if path.endswith(".model"):
+        import sentencepiece
+
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        ids = range(model.get_piece_size())
+        return [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+                else model.id_to_piece(i).replace("\u2581", " ").encode() for i in ids]
+    spec = json.loads(Path(path).read_text(encoding="utf-8"))
     byte_of = _byte_of_character()
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    model = tiktoken.Encoding(path, pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: model.encode_to_numpy(text, allowed_special="all")
+    named = {a["id"]: a["content"].encode() for a in spec["added_tokens"]}
+    found = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items() if i not in named} | named
+    return [found.get(i, b"") for i in range(max(found) + 1)]

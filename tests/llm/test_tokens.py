@@ -22,6 +22,16 @@ def test_ids_equal_library(name):
         assert own(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "x"])
+def test_run_of_two_million(run):
+    path = tokenizers.default_path()
+    library = Tokenizer.from_file(path)
+    text = "start" + run * 2_000_000 + "<|endoftext|>"
+    assert tokenizers.encoder(path)(text).tolist() == library.encode(text, add_special_tokens=False).ids
+    library.encode_special_tokens = True
+    assert tokenizers.encoder(path, special=False)(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_sentencepiece_ids():
     path = tokenizers.default_path("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
