@@ -16,11 +16,17 @@ per fragment. Segments are what is compared:
    components are then compared with each other, so a large group of near copies
    never gives all its pairs, and no component misses a link.
 
+Before n-grams are counted, pairs must pass a test of fixed size: each n-gram flips
+one bit of its set's mark, so two marks never differ in more bits than the sets do
+in n-grams.
+
 Equal sets are one set throughout, however many documents hold it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +40,7 @@ CODES = arrays.byte_codes(~arrays.WHITE, lower=True)
 PARTS_BITS = 3  # overlaps are counted in 2 ** 3 wide fragments
 # With 64 fragments or more, even the smallest sets that can have a partner practically never lie in a single one.
 LEAST_FRAGMENTS = 64
+MARK = 16  # longs of a mark
 
 
 def ngram_set(text: np.ndarray, size: int) -> np.ndarray:
@@ -69,6 +76,11 @@ def segments(grams: np.ndarray, percent: int) -> list[np.ndarray]:
     return found
 
 
+def _mark(grams: np.ndarray) -> np.ndarray:
+    """The bits flipped by an odd number of n-grams."""
+    return np.packbits(np.bincount((grams & np.uint64(64 * MARK - 1)).astype(np.int64), minlength=64 * MARK) & 1).view(np.int64)
+
+
 def _digest(grams: np.ndarray) -> bytes:
     """128 bits that name a set."""
     both = np.array([grams.sum(dtype=np.uint64), arrays.mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)])
@@ -83,14 +95,14 @@ def _read(docs: DataFrame, size: int, percent: int, bits: int) -> DataFrame:
             yield from segments(ngram_set(data[at[i]:at[i + 1]], size), percent)
 
     shared = docs.sparkSession.sparkContext.broadcast(sketch.merged_bits(docs.select("text"), keys, bits=bits))
-    shapes = {"cuts": pa.list_(pa.struct([("open", pa.int32()), ("keys", pa.list_(pa.int64()))])),
+    shapes = {"mark": pa.list_(pa.int64()), "cuts": pa.list_(pa.struct([("open", pa.int32()), ("keys", pa.list_(pa.int64()))])),
               "parts": pa.list_(pa.list_(pa.int64()))}
 
     def scan(batches):
         seen = set()
         for batch in batches:
             data, at = arrays.texts(batch["text"])
-            names, sizes, cuts, parts = [], [], [], []
+            names, sizes, marks, cuts, parts = [], [], [], [], []
             for i in range(len(at) - 1):
                 grams = ngram_set(data[at[i]:at[i + 1]], size)
                 names.append(_digest(grams))
@@ -103,27 +115,29 @@ def _read(docs: DataFrame, size: int, percent: int, bits: int) -> DataFrame:
                         left = allowed(len(grams), percent) + 1 - (len(each) - len(common))
                         if left > 0 and len(common):
                             listed.append({"open": left, "keys": common.view(np.int64)})
+                marks.append(_mark(grams) if listed else None)
                 cuts.append(listed or None)
                 edges = np.arange(1, 1 << PARTS_BITS, dtype=np.uint64) << np.uint64(64 - PARTS_BITS)
                 parts.append([p.view(np.int64) for p in np.split(grams, np.searchsorted(grams, edges))] if listed else None)
             yield pa.record_batch([batch["doc_id"], pa.array(names, pa.binary()), pa.array(sizes, pa.int64()),
-                                   pa.array(cuts, shapes["cuts"]), pa.array(parts, shapes["parts"])],
-                                  ["doc_id", "set", "n", "cuts", "parts"])
+                                   pa.array(marks, shapes["mark"]), pa.array(cuts, shapes["cuts"]), pa.array(parts, shapes["parts"])],
+                                  ["doc_id", "set", "n", "mark", "cuts", "parts"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        scan, f"doc_id {kind}, set binary, n long, cuts array<struct<open: int, keys: array<long>>>, parts array<array<long>>")
+        scan, f"doc_id {kind}, set binary, n long, mark array<long>, cuts array<struct<open: int, keys: array<long>>>, "
+              "parts array<array<long>>")
 
 
 def _rarest(sets: DataFrame) -> DataFrame:
-    """Each set under those of its rarest segments that it must share with a partner: (key, set, n, shares)."""
-    listed = materialize(sets.sparkSession, sets.select("set", "n", F.posexplode("cuts").alias("cut", "c"))
-                         .select("set", "n", "cut", "c.open", F.explode("c.keys").alias("key")), "segments")
+    """Each set under those of its rarest segments that it must share with a partner: (key, set, shares)."""
+    listed = materialize(sets.sparkSession, sets.select("set", F.posexplode("cuts").alias("cut", "c"))
+                         .select("set", "cut", "c.open", F.explode("c.keys").alias("key")), "segments")
     counts = listed.groupBy("key").agg(F.count("*").alias("holders"))
     order = F.array_sort(F.collect_list(F.struct("holders", "key")))
-    first = (listed.join(counts, "key").groupBy("set", "n", "cut", "open").agg(order.alias("all"))
+    first = (listed.join(counts, "key").groupBy("set", "cut", "open").agg(order.alias("all"))
              .withColumn("needed", F.filter(F.slice("all", F.lit(1), F.col("open")), lambda k: k["holders"] > 1)))
-    return first.select(F.explode("needed.key").alias("key"), "set", "n", F.size("needed").alias("shares"))
+    return first.select(F.explode("needed.key").alias("key"), "set", F.size("needed").alias("shares"))
 
 
 def _similar(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -136,36 +150,40 @@ def _similar(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     return total.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
-def _sized(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of these sizes can be ``percent`` similar at all."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_link(one: Column, other: Column, percent: int) -> Column:
+    """Whether sizes and marks allow two sets (structs with ``set``, ``n`` and ``mark``) to be ``percent`` similar."""
+    bits = reduce(lambda a, b: a + b, [F.bit_count(one["mark"][i].bitwiseXOR(other["mark"][i])) for i in range(MARK)])
+    return ((100 * F.least(one["n"], other["n"]) >= percent * F.greatest(one["n"], other["n"]))
+            & ((100 + percent) * bits <= (100 - percent) * (one["n"] + other["n"])))
+
+
+def _pair(one: str, other: str) -> list[Column]:
+    low, high = F.least(one, other), F.greatest(one, other)  # structs compare by ``set``, their first field
+    return [low["set"].alias("a"), high["set"].alias("b"), low["n"].alias("n_a"), high["n"].alias("n_b")]
 
 
 def _components(sets: DataFrame, percent: int) -> DataFrame:
     """(set, root) for all sets that have a partner: components of the links between them."""
     spark = sets.sparkSession
     parts = materialize(spark, sets.select("set", F.posexplode("parts").alias("part", "grams")).where(F.size("grams") > 0), "parts")
-    under = materialize(spark, _rarest(sets), "rarest-segments")
-    centres = under.groupBy("key").agg(F.max(F.struct("shares", "set", "n")).alias("centre"))
-    star = (under.join(centres, "key").where((F.col("set") != F.col("centre.set")) & _sized(F.col("n"), F.col("centre.n"), percent))
-            .select(F.col("centre.set").alias("a"), F.col("set").alias("b"), F.col("centre.n").alias("n_a"),
-                    F.col("n").alias("n_b")).distinct())
+    described = sets.select("set", F.struct("set", "n", "mark").alias("own"))
+    under = materialize(spark, _rarest(sets).join(described, "set").select("key", "shares", "own"), "rarest-segments")
+    centres = under.groupBy("key").agg(F.max(F.struct("shares", "own"))["own"].alias("centre"))
+    star = (under.join(centres, "key").where((F.col("own.set") != F.col("centre.set")) & _may_link(F.col("own"), F.col("centre"), percent))
+            .select(*_pair("own", "centre")).distinct())
     links = materialize(spark, _similar(star, parts, percent), "links-to-centres")
 
     # What is still apart under a common segment. Of two components, at least one isn't the centre's.
-    placed = materialize(spark, under.join(smallest_reachable(links).withColumnRenamed("node", "set"), "set", "left")
-                         .select("key", "set", "n", "shares", F.coalesce("root", "set").alias("root")), "placed-sets")
-    main = placed.groupBy("key").agg(F.max_by("root", F.struct("shares", "set")).alias("main"), F.min("root").alias("low"),
+    roots = smallest_reachable(links)
+    placed = materialize(spark, under.join(roots, F.col("own.set") == F.col("node"), "left").select(
+        "key", "shares", "own", F.coalesce("root", "own.set").alias("root")), "placed-sets")
+    main = placed.groupBy("key").agg(F.max(F.struct("shares", "own", "root"))["root"].alias("main"), F.min("root").alias("low"),
                                      F.max("root").alias("high")).where("low != high").select("key", "main")
     split = materialize(spark, placed.join(main, "key"), "split-segments")
-    other = split.select("key", F.col("set").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"),
-                         (F.col("root") == F.col("main")).alias("in_main"))
+    other = split.select("key", F.col("own").alias("other"), F.col("root").alias("other_root"))
     apart = (split.where("root != main").join(other, "key")
-             .where((F.col("root") != F.col("root_b")) & (F.col("in_main") | (F.col("set") < F.col("b")))
-                    & _sized(F.col("n"), F.col("n_b"), percent))
-             .select(F.least("set", "b").alias("a"), F.greatest("set", "b").alias("b"),
-                     F.when(F.col("set") < F.col("b"), F.col("n")).otherwise(F.col("n_b")).alias("n_a"),
-                     F.when(F.col("set") < F.col("b"), F.col("n_b")).otherwise(F.col("n")).alias("n_b")).distinct())
+             .where((F.col("root") != F.col("other_root")) & _may_link(F.col("own"), F.col("other"), percent))
+             .select(*_pair("own", "other")).distinct())
     return smallest_reachable(links.union(_similar(apart, parts, percent))).withColumnRenamed("node", "set")
 
 
@@ -182,7 +200,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, bits: i
     spark = docs.sparkSession
     ship_package(spark)
     each = materialize(spark, _read(docs, size, percent, bits), "ngram-sets")
-    sets = each.where("cuts is not null").dropDuplicates(["set"]).select("set", "n", "cuts", "parts")
+    sets = each.where("cuts is not null").dropDuplicates(["set"]).select("set", "n", "mark", "cuts", "parts")
     roots = _components(sets, percent)
     firsts = each.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("first")).join(roots, "set", "left")
     names = firsts.where("root is not null").groupBy("root").agg(F.min("first").alias("name"))
