@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthstat.llm import documents
 from hearthstat.llm.columns import let
+from hearthstat.session import materialize
 
 BLANK = r"[\x20\x09-\x0D]+"
 
@@ -121,3 +122,15 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = ledger(documents.read(spark, data_dir))
     return entries.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                           (~passes("base-1")).alias("base_failed"), passes("prose-1").alias("kept"), "failed")
+
+
+def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents each rule of every policy removes, and how many it alone removes; ``any`` is the whole policy."""
+    entries = materialize(spark, ledger(documents.read(spark, data_dir)).select("failed"), "failed-rules")
+
+    def table(policy: str) -> DataFrame:
+        whole = F.count_if(~passes(policy))
+        rows = entries.agg(F.lit("any").alias("rule"), whole.alias("n_failed"), whole.alias("n_only"))
+        return ablation(entries, policy).union(rows).select(F.lit(policy).alias("policy"), "rule", "n_failed", "n_only")
+
+    return reduce(DataFrame.union, map(table, POLICIES))

@@ -39,3 +39,17 @@ def test_policies_and_ablation(spark):
     got = {r.rule: (r.n_failed, r.n_only) for r in rules.ablation(entries, "prose-1").collect()}
     assert got == {"few_words": (2, 1), "repeated_words": (0, 0), "symbols": (1, 1), "repeated_lines": (0, 0),
                    "capitals": (2, 1), "word_length": (0, 0)}
+
+
+def test_ablation_of_all_policies(spark, sf001):
+    got = {(r.policy, r.rule): (r.n_failed, r.n_only) for r in rules.rule_ablation(spark, sf001).collect()}
+    failed = [r.failed for r in rules.ledger(spark.read.parquet(f"{sf001}/documents.parquet")).select("failed").collect()]
+    want = {}
+    for policy, names in rules.POLICIES.items():
+        bits = {n: rules.mask((n,)) for n in names}
+        for n, bit in bits.items():
+            others = sum(bits.values()) - bit
+            want[policy, n] = (sum(f & bit > 0 for f in failed), sum(f & bit > 0 and not f & others for f in failed))
+        removed = sum(f & sum(bits.values()) > 0 for f in failed)
+        want[policy, "any"] = (removed, removed)
+    assert got == want
