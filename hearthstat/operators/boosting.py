@@ -13,7 +13,9 @@ models table and read back for scoring.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass
+from itertools import combinations
 
 import numpy as np
 
@@ -125,7 +127,11 @@ def fit(X: np.ndarray, y: np.ndarray, params: BoosterParams) -> dict:
             mask = node == leaf
             g_sum, h_sum = grad[mask].sum(), float(mask.sum())
             value[leaf] = float(-_soft(np.array(g_sum), alpha) / (h_sum + lam) * params.learning_rate)
-        tree = {"feature": feature, "threshold": threshold, "left": left, "right": right, "value": value}
+        reached = np.bincount(node, minlength=len(feature)).tolist()
+        for i in reversed(range(len(feature))):  # children stand after their parents
+            if feature[i] >= 0:
+                reached[i] = reached[left[i]] + reached[right[i]]
+        tree = {"feature": feature, "threshold": threshold, "left": left, "right": right, "value": value, "rows": reached}
         trees.append(tree)
         pred += _predict_tree(tree, X)
 
@@ -161,6 +167,49 @@ def predict(model: dict, X: np.ndarray) -> np.ndarray:
     return out
 
 
+def _leaf_paths(tree: dict) -> list[tuple[float, dict[int, list]]]:
+    """Per leaf its value and, per feature on its path, [share of rows that go on, lower and upper bound of its values]."""
+    found, open_nodes = [], [(0, {})]
+    while open_nodes:
+        node, path = open_nodes.pop()
+        j = tree["feature"][node]
+        if j < 0:
+            found.append((tree["value"][node], path))
+            continue
+        share, low, high = path.get(j, [1.0, -np.inf, np.inf])
+        for child, bounds in ((tree["left"][node], [low, min(high, tree["threshold"][node])]),
+                              (tree["right"][node], [max(low, tree["threshold"][node]), high])):
+            open_nodes.append((child, path | {j: [share * tree["rows"][child] / tree["rows"][node], *bounds]}))
+    return found
+
+
+def contributions(model: dict, X: np.ndarray) -> tuple[float, np.ndarray]:
+    """The expected prediction with nothing known, and each feature's exact Shapley value for every row of X.
+
+    Where a feature isn't known, both branches of its splits count, weighted by the
+    rows that took them when the tree was grown. A leaf's share of the expectation
+    is then a product over the features on its path, so only those few have to be
+    put in every order. Baseline and a row's values add up to its prediction.
+    """
+    X = np.asarray(X, dtype=np.float64)
+    baseline, out = model["base"], np.zeros(X.shape)
+    for tree in model["trees"]:
+        for value, path in _leaf_paths(tree):
+            features = list(path)
+            shares = {j: path[j][0] for j in features}
+            reaches = {j: ((X[:, j] > path[j][1]) & (X[:, j] <= path[j][2])).astype(np.float64) for j in features}
+            baseline += value * math.prod(shares.values())
+            for j in features:
+                others = [k for k in features if k != j]
+                mean = 0.0
+                for n in range(len(others) + 1):
+                    weight = 1 / (len(features) * math.comb(len(others), n))
+                    for known in combinations(others, n):
+                        mean = mean + weight * math.prod(reaches[k] if k in known else shares[k] for k in others)
+                out[:, j] += value * (reaches[j] - shares[j]) * mean
+    return baseline, out
+
+
 def dumps(model: dict) -> str:
     return json.dumps(model, separators=(",", ":"))
 

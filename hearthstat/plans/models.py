@@ -152,12 +152,12 @@ def save_fit(spark: SparkSession, rows: DataFrame, preds: DataFrame, model: str,
     """Save held-out predictions, full-data models and metrics of one model kind below ``place``.
 
     Metrics are appended with the time of the fit; readers take each market's
-    latest entry, so a new fit replaces only the entries of its own model.
+    latest entry, so a new fit replaces only the entries of its own model. The
+    models come last: a fit that stopped earlier has none and is made again.
     """
     preds = save_and_reload(spark, preds, f"{place}/{model}-predictions")
-    fitted = save_and_reload(spark, fit_full_models(rows, model, feats, target, params), f"{place}/{model}-models")
     held_out_metrics(rows, preds, model, target, cv_method).write.mode("append").parquet(table_path(spark, f"{place}/metrics"))
-    return preds, fitted
+    return preds, save_and_reload(spark, fit_full_models(rows, model, feats, target, params), f"{place}/{model}-models")
 
 
 def saved_metrics(spark: SparkSession, place: str) -> DataFrame:
@@ -171,9 +171,13 @@ def saved_metrics(spark: SparkSession, place: str) -> DataFrame:
 MODEL_INPUTS = ("parcel_assessments", "housing_stats", "stats_pages", "market_series", "ticker_closes", "rate_observations")
 
 
+# Raise it when saved models get other contents, so that older ones are made again.
+MODEL_FORM = 2
+
+
 def fits_of(spark: SparkSession, data_dir: str) -> str:
     """Where the fits for the present content of the landed tables are saved."""
-    return f"models/inputs={Landed(spark, data_dir).version(*MODEL_INPUTS)}"
+    return f"models/form={MODEL_FORM}/inputs={Landed(spark, data_dir).version(*MODEL_INPUTS)}"
 
 
 def _saved_fit(spark: SparkSession, place: str, model: str) -> tuple[DataFrame, DataFrame] | None:
@@ -432,6 +436,34 @@ def build_pressure_scores(daily_features: DataFrame, daily: DataFrame, models: D
         "market", "date", "oil_price_usd", "housing_pressure_score")
 
 
+def build_score_contributions(daily_features: DataFrame, models: DataFrame) -> DataFrame:
+    """What each of the 17 features adds to every day's pressure score, or takes from it."""
+    def explain(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+        columns = ["market", "date", "contributions", "baseline", "score"]
+        if pdf.empty or mdf.empty:
+            return pd.DataFrame(columns=columns)
+        model, X = boosting.loads(mdf["spec"].iloc[0]), pdf[DAILY_FEATURES].to_numpy(np.float64)
+        baseline, parts = boosting.contributions(model, X)
+        return pd.DataFrame({"market": pdf["market"], "date": pdf["date"], "contributions": list(parts), "baseline": baseline,
+                             "score": boosting.predict(model, X)})[columns]
+
+    ship_package(daily_features.sparkSession)
+    rows = complete_rows(daily_features, DAILY_FEATURES, None).select("market", "date", *DAILY_FEATURES)
+    explained = rows.groupBy("market").cogroup(models.select("market", "spec").groupBy("market")).applyInPandas(
+        explain, "market string, date date, contributions array<double>, baseline double, score double")
+    named = F.arrays_zip(F.array(*[F.lit(f) for f in DAILY_FEATURES]).alias("feature"), F.col("values").alias("value"),
+                         F.col("contributions").alias("contribution"))
+    values = rows.select("market", "date", F.array(*[F.col(f).cast("double") for f in DAILY_FEATURES]).alias("values"))
+    return explained.join(values, ["market", "date"]).select("market", "date", F.inline(named), "baseline", "score").toDF(
+        "market", "date", "feature", "value", "contribution", "baseline", "score")
+
+
+def score_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily pressure score taken apart by feature."""
+    run = daily_model_run(spark, data_dir)
+    return build_score_contributions(run.features, run.models)
+
+
 def daily_pressure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pressure score table and return it."""
     return save_and_reload(spark, daily_model_run(spark, data_dir).scores(), "pressure_scores")

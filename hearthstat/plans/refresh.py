@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import traceback
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,11 @@ class Refresh:
         self.data_dir = data_dir
         self.saved: dict[str, DataFrame] = {}
 
+    @cached_property
+    def fits(self) -> str:
+        """Where all jobs look for the fits of these tables."""
+        return models.fits_of(self.spark, self.data_dir)
+
     def read(self, name: str) -> DataFrame:
         """A table that this run has saved; versions of earlier runs or other folders never stand in for it."""
         if name not in self.saved:
@@ -101,19 +107,19 @@ class Refresh:
     # -- models
     def annual_model(self) -> DataFrame:
         panel = self.read("annual_panel")
-        preds, fitted = models.fit_annual(self.spark, panel)
+        preds, fitted = models.fit_annual(self.spark, panel, self.fits)
         forecast = models.build_annual_forecast(panel, preds, fitted, self.read("daily_indicators"),
                                                 self.src.table("scenario_overrides"))
         return self.save(forecast, "annual_forecast")
 
     def monthly_model(self) -> DataFrame:
-        preds, fitted = models.fit_monthly(self.spark, self.read("monthly_features"))
+        preds, fitted = models.fit_monthly(self.spark, self.read("monthly_features"), self.fits)
         series = features.total_residential_series(self.read("monthly_panel"))
         forecast = models.build_monthly_forecast(series, preds, fitted, self.src.table("scenario_overrides"))
         return self.save(forecast, "monthly_forecast")
 
     def pressure_scores(self) -> DataFrame:
-        run = models.fit_daily(self.spark, self.read("daily_indicators"), self.read("monthly_features"))
+        run = models.fit_daily(self.spark, self.read("daily_indicators"), self.read("monthly_features"), self.fits)
         return self.save(run.scores(), "pressure_scores")
 
     # -- news and report

@@ -9,22 +9,34 @@ per key, the row of the highest batch.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's output idempotently."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's output idempotently; readers can skip folders of ``partition_by`` values they don't need."""
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _compacted(spark: SparkSession, folder: str) -> tuple[str, int] | None:
-    """The newest compacted copy of a folder of batches and the last batch it holds."""
+def _finished(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the completely written folders ``<folder>/<prefix><number>``."""
     sc = spark.sparkContext
-    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{folder}-compacted/upto-*/_SUCCESS")
+    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{folder}/{prefix}*/_SUCCESS")
     found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    last = max((int(f.getPath().getParent().getName().split("-")[1]) for f in found), default=None)
+    return [int(f.getPath().getParent().getName()[len(prefix):]) for f in found]
+
+
+def last_batch(spark: SparkSession, folder: str) -> int | None:
+    """The latest batch written to ``folder``, whether or not it holds rows."""
+    return max(_finished(spark, folder, "batch_id="), default=None)
+
+
+def _compacted(spark: SparkSession, folder: str) -> tuple[str, int] | None:
+    """The newest compacted copy of a folder of batches and the last batch it holds."""
+    last = max(_finished(spark, f"{folder}-compacted", "upto-"), default=None)
     return None if last is None else (f"{folder}-compacted/upto-{last}", last)
 
 
@@ -47,7 +59,7 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return spark.read.schema(full).parquet(done[0]).unionByName(rows.where(F.col("batch_id") > done[1]))
 
 
-def compact(spark: SparkSession, folder: str, schema: T.StructType, least: int = 20) -> None:
+def compact(spark: SparkSession, folder: str, schema: T.StructType, least: int = 20, partition_by: Sequence[str] = ()) -> None:
     """Copy all batches into few files once ``least`` have been added since the last time.
 
     Call it between runs: finished batches are never replayed, so the copy stays
@@ -57,7 +69,8 @@ def compact(spark: SparkSession, folder: str, schema: T.StructType, least: int =
     last = rows.agg(F.max("batch_id")).first()[0]
     done = _compacted(spark, folder)
     if last is not None and last - (done[1] if done else -1) >= least:
-        rows.repartition(F.col("batch_id") % 8).write.parquet(f"{folder}-compacted/upto-{last}")
+        spread = rows.repartition(*partition_by) if partition_by else rows.repartition(F.col("batch_id") % 8)
+        spread.write.partitionBy(*partition_by).parquet(f"{folder}-compacted/upto-{last}")
 
 
 def latest_per_key(changes: DataFrame, key: list[str]) -> DataFrame:
