@@ -94,16 +94,19 @@ SPAN = "array<struct<kind: string, start: bigint, end: bigint, score: double>>"
 
 
 def _running_total(steps: Column, block: int = 256) -> Column:
-    """Cumulative sums of an array, built block by block so that long arrays are copied seldom."""
+    """Cumulative sums of an array, built in blocks that are joined once at the end, so no long array is copied per item.
+
+    ``steps`` must be a variable: it is read once a block.
+    """
     def extend(items: Column, start: Column) -> Column:
         return F.aggregate(items, start, lambda a, x: F.struct(
             (a["total"] + x).alias("total"), F.concat(a["out"], F.array(a["total"] + x)).alias("out")))
 
     none = F.array().cast("array<bigint>")
-    first = F.struct(F.lit(0).cast("bigint").alias("total"), none.alias("out"))
-    return F.aggregate(F.sequence(F.lit(1), F.size(steps), F.lit(block)), first, lambda a, at: let(
+    first = F.struct(F.lit(0).cast("bigint").alias("total"), F.array().cast("array<array<bigint>>").alias("out"))
+    return F.flatten(F.aggregate(F.sequence(F.lit(1), F.size(steps), F.lit(block)), first, lambda a, at: let(
         extend(F.slice(steps, at, block), F.struct(a["total"].alias("total"), none.alias("out"))),
-        lambda b: F.struct(b["total"].alias("total"), F.concat(a["out"], b["out"]).alias("out"))))["out"]
+        lambda b: F.struct(b["total"].alias("total"), F.concat(a["out"], F.array(b["out"])).alias("out"))))["out"])
 
 
 def _spans(text: Column, kind: Kind) -> Column:
@@ -124,7 +127,7 @@ def _spans(text: Column, kind: Kind) -> Column:
             return F.filter(F.transform(found, one),
                             lambda s: s["valid"] & (F.lit(kind.always) | (s["score"] >= LEAST_SCORE)))
 
-        return F.transform(let(_running_total(lengths), described), lambda s: F.struct(
+        return F.transform(let(let(lengths, lambda steps: _running_total(steps)), described), lambda s: F.struct(
             s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))
 
     none = F.array().cast(SPAN)
