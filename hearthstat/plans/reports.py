@@ -126,7 +126,11 @@ def _headlines(matches: DataFrame) -> Column:
 
 def build_market_report(latest: DataFrame, tails: DataFrame, kpis: DataFrame, annual: DataFrame, monthly: DataFrame,
                         matches: DataFrame, values: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One markdown report per market: outlook first, then the figures behind it, then its own and the general news."""
+    """One markdown report per market: outlook first, then the figures behind it, then its news.
+
+    News that names no market would be the same in every report. It is written once
+    instead, as reports without a market, one per source, which the others point to.
+    """
     figures = _table(latest, "figures", F.col("property_type"), F.col("property_type"), _money(F.col("benchmark_price")),
                      _pct(F.col("benchmark_yoy_pct")), _count(F.col("sales")), _count(F.col("inventory")))
     months = latest.groupBy("market").agg(F.max("date").alias("month"))
@@ -136,11 +140,10 @@ def build_market_report(latest: DataFrame, tails: DataFrame, kpis: DataFrame, an
                         _money(F.col("pred_price")))
     oil = tails.groupBy("market").agg(F.max_by(F.struct("latest_close", "mean_30", "mean_90"), F.col("latest_date")).alias("o"))
     local = matches.where(F.col("market").isNotNull()).groupBy("market").agg(_headlines(matches).alias("local"))
-    general = matches.where(F.col("market").isNull()).agg(_headlines(matches).alias("general"))  # one row
     parts = values
     for part in (kpis, months, figures, yearly, next_month, oil):
         parts = parts.join(part, "market", "full")
-    parts = parts.join(local, "market", "left").crossJoin(general)
+    parts = parts.join(local, "market", "left")
 
     def day(c: str) -> Column:
         return F.coalesce(F.date_format(c, "d MMM yyyy"), F.lit("N/A"))
@@ -172,8 +175,11 @@ def build_market_report(latest: DataFrame, tails: DataFrame, kpis: DataFrame, an
                          _pct(F.col("peak_rate")), F.lit(" on "), day("peak_date"), F.lit("; five-year bonds yield "),
                          _pct(F.col("bond_yield")), F.lit("."))),
         section("News of this market", F.coalesce("local", missing)),
-        section("News for all markets", F.when(F.col("general") != "", F.col("general")).otherwise(missing)))
-    return parts.select("market", text.alias("report"))
+        F.lit("News for all markets is in the reports without a market."), F.lit(""))
+    general = matches.where(F.col("market").isNull()).groupBy("source").agg(_headlines(matches).alias("news")).select(
+        F.lit(None).cast("string").alias("market"), F.concat(F.lit("# News for all markets, from "), F.col("source"), F.lit("\n\n"), F.col("news"))
+        .alias("report"))
+    return parts.select("market", text.alias("report")).union(general)
 
 
 # ---------------------------------------------------------------- jobs
@@ -209,7 +215,7 @@ def report_header_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_report_render(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one markdown report per market and return (market, report). Models saved for the same tables are not fitted again."""
+    """Write the reports and return (market, report); those without a market hold the general news. Models saved for the same tables are not fitted again."""
     as_of = news.default_as_of(spark, data_dir)
     run = models.daily_model_run(spark, data_dir)
     kpis = build_dashboard_kpis(run.scores(), run.daily, run.monthly_features)

@@ -2,9 +2,9 @@
 
 Indicator rows (market, date, six measures) land roughly in date order; the
 measures of one day may come in different files. A measure that arrives fills
-or replaces that measure only. Features look back at most 90 rows, so a new or
-changed day can change its own score and those of the next 89 rows. Only these
-are scored again, from the rows that their windows need. The score table keeps,
+or replaces that measure only. Features look back at most 90 rows, so a day that
+arrives can change its own score and those of the next 89 rows. Only these are
+scored again, from the rows of the batch's own markets that their windows need. The score table keeps,
 per (market, date), the row of the latest batch.
 """
 
@@ -36,19 +36,14 @@ def score_arriving_days(spark: SparkSession, landing_dir: str, models: DataFrame
               .option("recursiveFileLookup", "true").parquet(landing_dir))
     panel_dir, scores_dir = f"{state_dir}/panel", f"{state_dir}/scores"
 
-    def panel_until(batch_id: int) -> DataFrame:
-        landed = read_batches(spark, panel_dir, PANEL_SCHEMA).where(F.col("batch_id") <= batch_id)
-        return landed.groupBy("market", "date").agg(*[
-            F.max_by(m, F.when(F.col(m).isNotNull(), F.col("batch_id"))).alias(m) for m in MEASURES])
-
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, panel_dir, batch_id)
-        panel = panel_until(batch_id)
-        markets = batch.select("market").distinct()
-        changed = panel.subtract(panel_until(batch_id - 1)).select("market", "date", F.lit(1).alias("_changed"))
+        landed = read_batches(spark, panel_dir, PANEL_SCHEMA).where(F.col("batch_id") <= batch_id)
+        panel = landed.join(batch.select("market").distinct(), "market", "left_semi").groupBy("market", "date").agg(
+            *[F.max_by(m, F.when(F.col(m).isNotNull(), F.col("batch_id"))).alias(m) for m in MEASURES],
+            F.max((F.col("batch_id") == batch_id).cast("int")).alias("_arrived"))
         by_day = Window.partitionBy("market").orderBy("date")
-        marked = (panel.join(markets, "market", "left_semi").join(changed, ["market", "date"], "left")
-                  .withColumn("_again", F.max("_changed").over(by_day.rowsBetween(1 - LOOK_BACK, 0)))
+        marked = (panel.withColumn("_again", F.max("_arrived").over(by_day.rowsBetween(1 - LOOK_BACK, 0)))
                   .withColumn("_needed", F.max("_again").over(by_day.rowsBetween(0, LOOK_BACK - 1)))
                   .where("_needed = 1"))
         again = marked.where("_again = 1").select("market", "date", "oil_price_usd")

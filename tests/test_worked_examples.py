@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthstat.functions.text import split_header
 from hearthstat.plans import analysis, assessments, features, housing, models, news, refresh, reports
 from hearthstat.plans.indicators import MEASURES
+from hearthstat.session import read_saved
 from hearthstat.sources.tables import HOUSING_MEASURES, SCHEMAS
 
 D = dt.date
@@ -199,6 +200,13 @@ def test_header_split(spark):
     assert got == [("<!-- a -->", " body\n<!-- b -->"), ("", texts[1]), ("", texts[2]), ("", ""), (None, None), ("<!--a-->", "<!--b-->"), ("", texts[6])]
 
 
+def test_articles_are_saved_newest_first(spark, sf001):
+    wanted = [(r.date, r.title) for r in news.news_ingest(spark, sf001).collect()]
+    files = sorted({r[0] for r in read_saved(spark, "articles").select(F.input_file_name()).collect()})
+    saved = [(r.date, r.title) for f in files for r in spark.read.parquet(f).collect()]
+    assert saved == sorted(wanted, key=lambda a: (-a[0].toordinal(), a[1].encode()))
+
+
 def test_every_article_is_in_a_report(spark, sf001):
     text = "\n".join(r.report for r in reports.market_report_render(spark, sf001).collect())
     titles = [r.title for r in news.news_ingest(spark, sf001).collect()]
