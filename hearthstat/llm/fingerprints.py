@@ -4,19 +4,18 @@ A fingerprint is 64 majority votes over the hashes of a text's word shingles.
 Fingerprints that differ in few bits are linked, and linked documents form a
 component.
 
-Candidates come from a ring of four 16-bit segments. If two fingerprints
-differ in at most d bits, some segment starts a chain around the ring whose
-first l segments together differ in at most l * d / 4 bits, for every l
-(the pigeonhole principle applied to every prefix). For d = 2 such a chain
-always leaves two segments equal, so distinct fingerprints meet under the six
-pairs of segments, are pruned by the chain condition, and only then compared
-in full.
-
-A pair of segments shared by many fingerprints (a large group of near copies)
-would give a number of pairs that grows with the square of the group. There,
-each fingerprint is listed under itself and its one-bit neighbours instead: two
-fingerprints are within two bits exactly if they share such a listing, and no
-listing holds more than 65. Both ways find every link.
+Candidates come from a ring of m equal segments. If two fingerprints differ in
+at most d bits, some segment starts a chain around the ring whose first l
+segments together differ in at most l * d / m bits, for every l (the pigeonhole
+principle applied to every prefix). For d = 2 at most two segments differ at
+all, so distinct fingerprints meet under what is left when two segments are
+blanked, are pruned by the chain condition, and only then compared in full.
+
+The first ring has four segments. Where many fingerprints meet under one key (a
+large group of near copies), their pairs would grow with the square of the
+group, so they go on to a ring of twice as many segments, whose keys hold more
+bits. Under the last ring's keys only eight bits are free: no more than 256
+distinct fingerprints can ever meet there.
 """
 
 from __future__ import annotations
@@ -34,9 +33,8 @@ from hearthstat.llm import documents
 from hearthstat.llm.components import smallest_reachable
 from hearthstat.session import materialize, ship_package
 
-SEGMENTS, WIDTH = 4, 16
-# Below this many fingerprints under one key, comparing them pairwise takes fewer rows than listing neighbours.
-CROWD = 2 * (64 + 1)
+RINGS = (4, 8, 16)  # numbers of segments, each for what crowds under the keys of the one before
+CROWD = 128  # fingerprints under one key that are still compared there
 _BLOCK = 1 << 16  # hashes whose bits are counted at once
 
 
@@ -68,54 +66,57 @@ def with_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(apply, f"doc_id {kind}, fingerprint long")
 
 
-def _segment(c: Column, i: int) -> Column:
-    return F.shiftrightunsigned(c, WIDTH * i).bitwiseAND(F.lit((1 << WIDTH) - 1))
+def _signed(value: int) -> int:
+    return value - (1 << 64) * (value >> 63)
 
 
-def _chain(difference: Column, bits: int) -> Column:
+def _keys(segments: int) -> Column:
+    """The fingerprint with every two of its segments blanked, as (blanked, key)."""
+    width = 64 // segments
+    ones = (1 << width) - 1
+    masks = [ones << width * i | ones << width * j for i, j in combinations(range(segments), 2)]
+    return F.transform(F.array(*[F.lit(_signed(m)) for m in masks]), lambda m: F.struct(
+        m.alias("blanked"), F.col("fingerprint").bitwiseAND(F.bitwise_not(m)).alias("key")))
+
+
+def _chain(difference: Column, segments: int, bits: int) -> Column:
     """Some chain around the ring stays within its share of ``bits`` at every length."""
-    apart = [F.bit_count(_segment(difference, i)) for i in range(SEGMENTS)]
-    starts = []
-    for i in range(SEGMENTS):
-        sums = [reduce(lambda a, b: a + b, [apart[(i + k) % SEGMENTS] for k in range(n)]) for n in range(1, SEGMENTS)]
-        starts.append(reduce(lambda a, b: a & b, [s <= n * bits // SEGMENTS for n, s in enumerate(sums, 1)]))
-    return reduce(lambda a, b: a | b, starts)
+    width = 64 // segments
+    ones = (1 << width) - 1
+    longest = {n * bits // segments: n for n in range(1, segments)}  # of all chains with one budget, the longest decides
+
+    def apart(start: int, length: int) -> Column:
+        chain = sum(ones << width * ((start + k) % segments) for k in range(length))
+        return F.bit_count(difference.bitwiseAND(F.lit(_signed(chain))))
+
+    return reduce(lambda a, b: a | b, [reduce(lambda a, b: a & b, [apart(i, n) <= most for most, n in longest.items()])
+                                       for i in range(segments)])
 
 
 def links(prints: DataFrame, bits: int = 2) -> DataFrame:
-    """Links (a, b) that join all fingerprints within ``bits`` (at most 2) of each other, directly or by a chain.
+    """Every link (a, b) between fingerprints within ``bits`` (at most 2) of each other.
 
     ``prints`` holds distinct values in ``fingerprint``.
     """
     if not 0 <= bits <= 2:
-        raise ValueError("two equal segments of four are certain only up to two differing bits")
-    pairs = list(combinations(range(SEGMENTS), 2))
-    fp = F.col("fingerprint")
-    keys = F.array(*[F.struct(F.lit(n).alias("pair"),
-                              F.shiftleft(_segment(fp, i), WIDTH).bitwiseOR(_segment(fp, j)).alias("key"))
-                     for n, (i, j) in enumerate(pairs)])
-    listed = materialize(prints.sparkSession, prints.select("fingerprint", F.inline(keys)), "segment-keys")
-    shared = listed.groupBy("pair", "key").agg(F.count("*").alias("n")).where("n > 1")
-    listed = listed.join(shared, ["pair", "key"])
-
-    few = listed.where(F.col("n") <= CROWD)
-    other = few.select("pair", "key", F.col("fingerprint").alias("b"))
-    difference = F.col("fingerprint").bitwiseXOR(F.col("b"))
-    near = (few.join(other, ["pair", "key"]).where(F.col("fingerprint") < F.col("b"))
-            .where(_chain(difference, bits)).where(F.bit_count(difference) <= bits)
-            .select(F.col("fingerprint").alias("a"), "b"))
-    if bits == 0:
-        return near
-
-    crowded = listed.where(F.col("n") > CROWD).select("fingerprint").distinct()
-    flips = F.array(*[F.lit(v) for v in [0] * (bits > 1) + [(1 << i) - (1 << 64) * (i == 63) for i in range(64)]])
-    around = crowded.select("fingerprint", F.explode(flips).alias("flip")).select(
-        "fingerprint", fp.bitwiseXOR(F.col("flip")).alias("centre"))
-    if bits == 1:  # a neighbour counts only if it is itself a fingerprint
-        return near.union(around.join(crowded.select(F.col("fingerprint").alias("centre")), "centre")
-                          .select(F.least("fingerprint", "centre"), F.greatest("fingerprint", "centre")))
-    met = around.groupBy("centre").agg(F.collect_set("fingerprint").alias("all")).where(F.size("all") > 1)
-    return near.union(met.select(F.array_min("all").alias("a"), F.explode("all").alias("b")).where("a < b")).distinct()
+        raise ValueError("with two segments blanked, fingerprints are certain to meet only up to two differing bits")
+    found = []
+    for segments in RINGS:
+        listed = materialize(prints.sparkSession, prints.select("fingerprint", F.inline(_keys(segments))), "segment-keys")
+        shared = listed.groupBy("blanked", "key").agg(F.count("*").alias("n")).where("n > 1")
+        listed = listed.join(shared, ["blanked", "key"])
+        few = listed if segments == RINGS[-1] else listed.where(F.col("n") <= CROWD)
+        other = few.select("blanked", "key", F.col("fingerprint").alias("b"))
+        difference = F.col("fingerprint").bitwiseXOR(F.col("b"))
+        found.append(few.join(other, ["blanked", "key"]).where(F.col("fingerprint") < F.col("b"))
+                     .where(_chain(difference, segments, bits)).where(F.bit_count(difference) <= bits)
+                     .select(F.col("fingerprint").alias("a"), "b"))
+        if segments != RINGS[-1]:
+            prints = materialize(prints.sparkSession, listed.where(F.col("n") > CROWD).select("fingerprint").distinct(),
+                                 "crowded-prints")
+            if prints.isEmpty():
+                break
+    return reduce(DataFrame.union, found).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
