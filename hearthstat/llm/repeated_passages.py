@@ -9,7 +9,8 @@ words also start earlier in the corpus is removed; the first occurrence stays.
 2. *Group.* A second pass sends on only windows whose shingle was counted at
    least twice. Equal windows within a task's chunk are settled there, so
    a passage found in a third of all documents reaches the shuffle once per
-   chunk. The rest are grouped exactly by the hash of all their words.
+   chunk. The rest are grouped by two hashes of all their words, 96 bits
+   together, so that different windows are not taken for equal.
 3. *Cut.* The places to remove return to their documents.
 
 At a corpus far beyond the sketch's width more windows pass to step 2; the
@@ -28,6 +29,7 @@ from hearthstat.session import ship_package
 
 SHINGLE = 5
 CHUNK = 1 << 20  # windows settled together by a task before they are sent on
+_OTHER = np.uint64(0x5851F42D4C957F2D)
 _PLACE = 40  # a place is (number of the document in its chunk << 40 | first word), so one long orders a chunk's windows
 
 CODES = arrays.byte_codes(~arrays.WHITE)
@@ -50,7 +52,13 @@ def _chosen(words: np.ndarray, size: int) -> np.ndarray:
     return shingles[shingles == over]
 
 
-def _settle(ids: tuple, copies: tuple, starts: tuple[np.ndarray, ...], keys: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+def _second_hash(words: np.ndarray, size: int) -> np.ndarray:
+    """A 32-bit hash of every window, from other hashes of its words than the first one's."""
+    return (arrays.shingle_hashes(arrays.mix(words ^ _OTHER), size) >> np.uint64(32)).astype(np.uint32)
+
+
+def _settle(ids: tuple, copies: tuple, starts: tuple[np.ndarray, ...], keys: tuple[np.ndarray, ...],
+            checks: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     """First occurrences of a chunk's windows, to be grouped, and its later ones as settled runs of starts."""
     doc, copy = np.array(ids, np.int64), np.array(copies, np.int64)
     order = np.lexsort((copy, doc))
@@ -61,28 +69,30 @@ def _settle(ids: tuple, copies: tuple, starts: tuple[np.ndarray, ...], keys: tup
     number[order] = np.cumsum(new) - 1
     doc, copy = doc[new], copy[new]
 
-    key, place = np.concatenate(keys), np.concatenate([s + (n << _PLACE) for s, n in zip(starts, number.tolist())])
-    order = np.lexsort((place, key))
-    key, place = key[order], place[order]
+    key, check = np.concatenate(keys), np.concatenate(checks)
+    place = np.concatenate([s + (n << _PLACE) for s, n in zip(starts, number.tolist())])
+    order = np.lexsort((place, check, key))
+    key, check, place = key[order], check[order], place[order]
+    same = (key[1:] == key[:-1]) & (check[1:] == check[:-1])
     new = np.ones(len(key), bool)  # a row repeated whole holds the same places again
-    new[1:] = (key[1:] != key[:-1]) | (place[1:] != place[:-1])
-    key, place = key[new], place[new]
+    new[1:] = ~same | (place[1:] != place[:-1])
     first = np.ones(len(key), bool)
-    first[1:] = key[1:] != key[:-1]
-    again = np.sort(place[~first])
+    first[1:] = ~same
+    again = np.sort(place[new & ~first])
     begins = np.ones(len(again), bool)
     begins[1:] = again[1:] != again[:-1] + 1
     starts = np.flatnonzero(begins)
     runs = np.diff(np.append(starts, len(again)))
-    key, place = key[first], place[first]
+    key, check, place = key[first], check[first], place[first]
     order = np.argsort(place)  # rows of one document side by side compress well in the shuffle
     place = np.concatenate([place[order], again[starts]])
     at, start = place >> _PLACE, place & ((1 << _PLACE) - 1)
     spread = arrays.mix((start ^ doc[at] ^ copy[at])[len(order):].view(np.uint64))
     return pa.record_batch([
         np.concatenate([np.zeros(len(order), np.int32), runs.astype(np.int32)]),
-        np.concatenate([key[order], spread]).view(np.int64), doc[at], copy[at], start.astype(np.int32),
-    ], ["settled", "key", "_id", "_copy", "first"])
+        np.concatenate([key[order], spread]).view(np.int64),
+        np.concatenate([check[order], np.zeros(len(runs), np.uint32)]).view(np.int32), doc[at], copy[at], start.astype(np.int32),
+    ], ["settled", "key", "check", "_id", "_copy", "first"])
 
 
 def repeated_runs(docs: DataFrame, size: int = 20, bits: int = 27) -> DataFrame:
@@ -106,7 +116,8 @@ def repeated_runs(docs: DataFrame, size: int = 20, bits: int = 27) -> DataFrame:
                 words = arrays.word_hashes(data[at[i]:at[i + 1]], CODES)
                 starts = np.flatnonzero(sketch.passing(_smallest(words, size)[0], repeated.value))
                 if len(starts):
-                    held.append((ids[i], copies[i], starts, arrays.shingle_hashes(words, size)[starts]))
+                    held.append((ids[i], copies[i], starts, arrays.shingle_hashes(words, size)[starts],
+                                 _second_hash(words, size)[starts]))
                     count += len(starts)
                 if count >= CHUNK:
                     yield _settle(*zip(*held))
@@ -114,8 +125,9 @@ def repeated_runs(docs: DataFrame, size: int = 20, bits: int = 27) -> DataFrame:
         if held:
             yield _settle(*zip(*held))
 
-    found = docs.select("_id", "_copy", "text").mapInArrow(windows, "settled int, key long, _id long, _copy long, first int")
-    earlier_first = Window.partitionBy("key", "settled").orderBy("_id", "_copy", "first")
+    found = docs.select("_id", "_copy", "text").mapInArrow(
+        windows, "settled int, key long, check int, _id long, _copy long, first int")
+    earlier_first = Window.partitionBy("key", "check", "settled").orderBy("_id", "_copy", "first")
     later = found.withColumn("nth", F.rank().over(earlier_first)).where("settled > 0 or nth > 1")
     return later.select("_id", "_copy", "first", F.greatest("settled", F.lit(1)).alias("count"))
 

@@ -2,7 +2,9 @@
 
 import random
 
-from hearthstat.llm.repeated_passages import remove_repeated_passages
+import numpy as np
+
+from hearthstat.llm.repeated_passages import _settle, remove_repeated_passages
 
 SCHEMA = "text string, kept string, doc_id long, n_words int"
 
@@ -52,3 +54,9 @@ def test_odd_rows(spark):
     # The repeated row is one document and stays; the row without an id comes last and goes.
     assert got == [(1, 0), (5, 0), (5, 0), (99, 40)]
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA), bits=22).count() == 0
+
+
+def test_one_equal_hash_is_not_enough():
+    starts, keys = np.array([0, 50, 90]), np.array([7, 7, 7], np.uint64)
+    found = _settle((1,), (0,), (starts,), (keys,), (np.array([3, 4, 3], np.uint32),)).to_pylist()
+    assert [(r["first"], r["settled"]) for r in found] == [(0, 0), (50, 0), (90, 1)]
