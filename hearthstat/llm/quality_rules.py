@@ -20,6 +20,7 @@ from hearthstat.llm import documents
 from hearthstat.llm.columns import let
 from hearthstat.session import materialize
 
+_SHORT = 10_000  # windows that are told apart safely by the high part of their hashes
 BLANK = r"[\x20\x09-\x0D]+"
 
 # Rules by name, in the order of their bits. New rules go to the end, so stored ledgers stay readable.
@@ -43,9 +44,10 @@ def _repeat_words(words: Column, size: int = 3) -> Column:
     """Words inside windows of ``size`` words that occur twice or more.
 
     Windows are hashed and sorted, so equal ones meet and long texts take little
-    more than linear time. The low part of each hash is replaced by the window's
-    place, which lets plain longs be sorted; equality is then judged on the
-    whole hashes.
+    more than linear time. Up to ``_SHORT`` windows, the low part of each hash is
+    replaced by the window's place, which lets plain longs be sorted. In longer
+    texts the part that is left could put another window between equal ones, so
+    whole hashes are sorted there. Equality is always judged on whole hashes.
     """
     def covered(places: Column) -> Column:
         start = F.struct(F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("n"))
@@ -54,15 +56,18 @@ def _repeat_words(words: Column, size: int = 3) -> Column:
 
     def repeats(h: Column) -> Column:
         n = F.size(h)
-        place = lambda x: F.pmod(x, n)
-        marked = F.transform(h, lambda x, i: F.shiftright(x, 1) - F.pmod(F.shiftright(x, 1), n) + i)
-
-        def repeated(s: Column) -> Column:
-            full = lambda x: F.get(h, place(x).cast("int"))
-            same = lambda x, i: F.coalesce(full(x) == full(F.get(s, i)), F.lit(False))
-            return covered(F.transform(F.filter(s, lambda x, i: same(x, i + 1) | same(x, i - 1)), place))
-
-        return F.when(F.size(F.array_distinct(h)) == n, 0).otherwise(let(F.sort_array(marked), repeated))
+        half = lambda x: F.shiftright(x, 1)
+        marked = F.transform(h, lambda x, i: half(x) - F.pmod(half(x), n) + i)
+        whole = F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.cast("long").alias("place")))
+        places = (F.when(n <= _SHORT, F.transform(F.sort_array(marked), lambda x: F.pmod(x, n)))
+                  .otherwise(F.transform(F.sort_array(whole), lambda x: x["place"])))
+
+        def repeated(order: Column) -> Column:
+            hash_at = lambda place: F.get(h, place.cast("int"))
+            same = lambda x, i: F.coalesce(hash_at(x) == hash_at(F.get(order, i)), F.lit(False))
+            return covered(F.filter(order, lambda x, i: same(x, i + 1) | same(x, i - 1)))
+
+        return F.when(F.size(F.array_distinct(h)) == n, 0).otherwise(let(places, repeated))
 
     def windows(w: Column) -> Column:
         return let(F.transform(F.slice(w, 1, F.greatest(F.size(w) - size + 1, F.lit(0))),

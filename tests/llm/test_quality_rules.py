@@ -30,6 +30,13 @@ def test_measures(spark):
         assert (r.failed & rules.mask("base-1") != 0) == (want[0] < 50 or 100 * want[4] > 50 * want[0])
 
 
+def test_repeats_in_long_texts(spark):
+    unique = " ".join(f"u{i}" for i in range(30_000))
+    texts = [unique, f"a b c d {unique} a b c d", f"{unique} u5 u6 u7 x"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_repeat_words) for r in rules.ledger(frame).collect()) == [(0, 0), (1, 8), (2, 6)]
+
+
 def test_policies_and_ablation(spark):
     prose = " ".join(f"word{i}" for i in range(60))
     rows = [(1, prose), (2, "short"), (3, prose.replace(" ", "## ")), (4, prose.upper()), (5, "SHORT")]
