@@ -27,6 +27,7 @@ from hearthstat.llm import arrays, documents, sketch
 from hearthstat.session import materialize, ship_package
 
 SHINGLE = 5
+HELD = 1 << 13  # windows or hits, each with its words, that a task holds before it sends them on
 # Words are runs of ASCII letters, digits and all characters beyond ASCII.
 WORD_BYTES = np.array([48 <= b <= 57 or 97 <= b <= 122 or 65 <= b <= 90 or b >= 128 for b in range(256)])
 CODES = arrays.byte_codes(WORD_BYTES, lower=True)
@@ -42,38 +43,54 @@ def words_of(text: np.ndarray) -> list[str]:
 
 def _windows(items: DataFrame, size: int) -> DataFrame:
     """Windows of all items with their shingles: (item_id, words, shingles)."""
+    def batch_of(rows):
+        ids, words, hashes = zip(*rows)
+        return pa.record_batch([pa.array(ids, pa.string()), pa.array(words, pa.list_(pa.string())),
+                                pa.array(hashes, pa.list_(pa.int64()))], ["item_id", "words", "shingles"])
+
     def cut(batches):
+        rows = []
         for batch in batches:
             data, at = arrays.texts(batch["text"])
-            ids, rows, hashes = [], [], []
             for i, item in enumerate(batch["item_id"].to_pylist()):
                 text = data[at[i]:at[i + 1]]
                 words, coded = words_of(text), arrays.word_hashes(text, CODES)
                 for first in range(max(len(words) - size, 0) + 1 if words else 0):
                     part = coded[first:first + size]
-                    ids.append(item)
-                    rows.append(words[first:first + size])
-                    hashes.append(arrays.shingle_hashes(part, min(SHINGLE, len(part))).view(np.int64).tolist())
-            yield pa.record_batch([pa.array(ids, pa.string()), pa.array(rows, pa.list_(pa.string())),
-                                   pa.array(hashes, pa.list_(pa.int64()))], ["item_id", "words", "shingles"])
+                    rows.append((item, words[first:first + size],
+                                 arrays.shingle_hashes(part, min(SHINGLE, len(part))).view(np.int64).tolist()))
+                    if len(rows) == HELD:
+                        yield batch_of(rows)
+                        rows = []
+        if rows:
+            yield batch_of(rows)
 
     return items.select(F.col("item_id").cast("string"), "text").mapInArrow(
         cut, "item_id string, words array<string>, shingles array<long>")
 
 
 def _hits(docs: DataFrame, bits, sizes: list[int], around: int) -> DataFrame:
-    """Per document its word count and the places where a listed shingle may stand, with ``around`` words each side."""
+    """Per document its word count and the places where a listed shingle may stand, with ``around`` words each side.
+
+    A document with many such places takes several rows; ``opens`` marks its first.
+    """
     def scan(batches):
         kind = pa.list_(pa.struct([("shingle", pa.int64()), ("at", pa.int32()), ("lead", pa.int32()),
                                    ("near", pa.list_(pa.string()))]))
+
+        def rows_of(batch, rows):
+            row, opens, counts, hits = zip(*rows)
+            keys = [batch[name].take(pa.array(row, pa.int32())) for name in ("doc_id", "_id", "_copy")]
+            return pa.record_batch([*keys, pa.array(opens), pa.array(counts, pa.int64()), pa.array(hits, kind)],
+                                   ["doc_id", "_id", "_copy", "opens", "n_words", "hits"])
+
         for batch in batches:
             data, at = arrays.texts(batch["text"])
-            counts, hits = [], []
+            rows, held = [], 0
             for i in range(len(at) - 1):
                 text = data[at[i]:at[i + 1]]
                 coded = arrays.word_hashes(text, CODES)
-                counts.append(len(coded))
-                found, words = [], None
+                found, words, opens = [], None, True
                 for size in sizes:
                     shingles = arrays.shingle_hashes(coded, size)
                     for p in np.flatnonzero(sketch.passing(shingles, bits.value)).tolist():
@@ -81,13 +98,18 @@ def _hits(docs: DataFrame, bits, sizes: list[int], around: int) -> DataFrame:
                         low = max(p - around, 0)
                         found.append({"shingle": int(shingles[p].view(np.int64)), "at": p, "lead": p - low,
                                       "near": words[low:p + size + around]})
-                hits.append(found)
-            yield pa.record_batch([batch["doc_id"], batch["_id"], batch["_copy"], pa.array(counts, pa.int64()),
-                                   pa.array(hits, kind)], ["doc_id", "_id", "_copy", "n_words", "hits"])
+                        held += 1
+                        if held == HELD:
+                            yield rows_of(batch, [*rows, (i, opens, len(coded), found)])
+                            rows, held, found, opens = [], 0, [], False
+                if opens or found:
+                    rows.append((i, opens, len(coded), found))
+            if rows:
+                yield rows_of(batch, rows)
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "_id", "_copy", "text").mapInArrow(
-        scan, f"doc_id {doc_id}, _id long, _copy long, n_words long, "
+        scan, f"doc_id {doc_id}, _id long, _copy long, opens boolean, n_words long, "
               "hits array<struct<shingle: long, at: int, lead: int, near: array<string>>>")
 
 
@@ -156,7 +178,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, bits: int =
                                         .alias("n_hit")))
     named = (found.select("_id", "_copy", "words").distinct().join(cut.select("words", "item_id").distinct(), "words")
              .groupBy("_id", "_copy").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
-    return (each.select("doc_id", "_id", "_copy", "n_words").join(hit.join(named, ["_id", "_copy"]), ["_id", "_copy"], "left")
+    return (each.where("opens").select("doc_id", "_id", "_copy", "n_words")
+            .join(hit.join(named, ["_id", "_copy"]), ["_id", "_copy"], "left")
             .select("doc_id", F.col("_copy").alias("mark"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 

@@ -55,3 +55,11 @@ def test_empty_tables(spark):
     assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in contamination(frame, none, bits=21).collect()) == [
         (0, 1, 0), (1, 2, 0), (1, 2, 0)]
     assert contamination(frame.limit(0), none, bits=21).count() == 0
+
+
+def test_long_text_of_one_passage(spark):
+    # More hits than a task holds at once: the document still has one row, and all of its words are hit.
+    docs = spark.createDataFrame([(1, "again " * 20_000 + "end"), (2, "end")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "again " * 9_000), (8, "other words")], "item_id long, text string")
+    got = sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in contamination(docs, bench, bits=21).collect())
+    assert got == [(1, 20_001, 20_000, ["7"]), (2, 1, 0, [])]
